@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium import presets
 from podium.operators import distributions, profile
-from podium.plans import checks, pipeline, questions, reports
-from podium.sources.tables import read_table
+from podium.plans import checks, etl, pipeline, questions, reports
+from podium.session import new_run_dir
+from podium.sources.tables import read_table, table_path
 
 CATEGORICAL = ["Sex", "Season", "Medal", "NOC", "Team"]
 FREQUENCY_COLUMNS = ["Medal", "Sex", "NOC", "Team"]
@@ -301,3 +302,33 @@ def top_teams_by_medal_tally_in_year(spark: SparkSession, data_dir: str) -> Data
 def top_teams_by_male_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 teams with most male entries."""
     return questions.top_teams_by_male_entries(_clean(spark, data_dir))
+
+
+# Jobs that write files -----------------------------------------------------
+
+def _inputs(data_dir: str) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in etl.INPUTS}
+
+
+def athlete_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job with stored stages; returns the CSV output re-read."""
+    run = new_run_dir(spark, "athlete_etl")
+    return etl.athlete_etl(spark, _inputs(data_dir), f"{run}/output", f"{run}/work")
+
+
+def extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage copies of the four inputs and their present and missing counts per column."""
+    run = new_run_dir(spark, "extract_stage")
+    return etl.extract_stage(spark, _inputs(data_dir), f"{run}/work")
+
+
+def write_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched entries written as CSV files and read back."""
+    run = new_run_dir(spark, "write_enriched_csv")
+    return etl.write_enriched_csv(spark, _enriched(spark, data_dir), f"{run}/output")
+
+
+def stage_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw entries saved as JSON stage files and restored."""
+    run = new_run_dir(spark, "stage_json_roundtrip")
+    return etl.stage_json_roundtrip(spark, _athletes(spark, data_dir), f"{run}/stage")

@@ -238,3 +238,30 @@ TOP_TEAMS_BY_MEDAL_TALLY_IN_YEAR_SQL = _ENRICHED + "\n" + _ranked(
     "SELECT Team, CAST(sum(Total_Medals_Per_Year) AS BIGINT) AS medals FROM (SELECT DISTINCT Team, NOC, "
     "Total_Medals_Per_Year FROM enriched WHERE Year = 2016 AND Team IS NOT NULL "
     "AND Total_Medals_Per_Year IS NOT NULL) GROUP BY Team", "Team", "medals")
+
+_TABLE_COLUMNS = {
+    "athlete_events": ["ID", "Name", "Sex", "Age", "Height", "Weight", "Team", "NOC", "Games", "Year",
+                       "Season", "City", "Sport", "Event", "Medal"],
+    "noc_regions": ["NOC", "region", "notes"],
+    "summer_medals": ["Year", "Host_country", "Host_city", "Country_Name", "Country_Code", "Gold", "Silver",
+                      "Bronze"],
+    "winter_medals": ["Year", "Host_country", "Host_city", "Country_Name", "Country_Code", "Gold", "Silver",
+                      "Bronze"],
+}
+
+
+def _missing_in(table: str, col: str) -> str:
+    cond = f"{col} IS NULL"
+    if col in ("Age", "Height", "Weight"):
+        cond += f" OR isnan({col})"
+    if table == "noc_regions" and col == "region":
+        cond += f" OR {col} = 'NA'"
+    return cond
+
+
+EXTRACT_STAGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE NOT ({_missing_in(t, c)})) "
+    f"AS present, count(*) FILTER (WHERE {_missing_in(t, c)}) AS missing FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items() for c in cols)
+
+STAGE_JSON_ROUNDTRIP_SQL = "SELECT * FROM athlete_events"

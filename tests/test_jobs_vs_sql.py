@@ -55,6 +55,10 @@ CASES = [
     (jobs.top_sports_by_bmi, reports_sql.TOP_SPORTS_BY_BMI_SQL),
     (jobs.top_teams_in_year, reports_sql.TOP_TEAMS_IN_YEAR_SQL),
     (jobs.top_teams_by_medal_tally_in_year, reports_sql.TOP_TEAMS_BY_MEDAL_TALLY_IN_YEAR_SQL),
+    (jobs.athlete_etl, pipeline_sql.ENGINEER_FEATURES_SQL),
+    (jobs.write_enriched_csv, pipeline_sql.ENGINEER_FEATURES_SQL),
+    (jobs.stage_json_roundtrip, reports_sql.STAGE_JSON_ROUNDTRIP_SQL),
+    (jobs.extract_stage, reports_sql.EXTRACT_STAGE_SQL),
 ]
 
 ORDERED = {jobs.lookup_head}
@@ -64,9 +68,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
-    data_dir = os.path.join(data_root, folder) if folder != "odd" else os.path.join(
-        os.path.dirname(data_root.rstrip("/")) if not os.path.isdir(os.path.join(data_root, "odd"))
-        else data_root, "odd")
+    data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} not found")
     con = duck(data_dir)
