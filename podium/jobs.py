@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium import presets
 from podium.operators import distributions, profile
-from podium.plans import checks, etl, pipeline, questions, reports
+from podium.plans import checks, etl, feed_reports, pipeline, questions, reports
+from podium.sources import feed
+from podium.streaming import feed_tables, incremental, ingest, windows
 from podium.session import new_run_dir
 from podium.sources.tables import read_table, table_path
 
@@ -332,3 +334,78 @@ def stage_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw entries saved as JSON stage files and restored."""
     run = new_run_dir(spark, "stage_json_roundtrip")
     return etl.stage_json_roundtrip(spark, _athletes(spark, data_dir), f"{run}/stage")
+
+
+# Feed jobs -----------------------------------------------------------------
+
+FEED_GLOB = "entry_feed.parquet"
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "entry_feed")
+
+
+def _ingested_store(spark: SparkSession, data_dir: str) -> ingest.FeedStore:
+    """Run the ingestion stream over the feed of ``data_dir`` into a fresh store."""
+    store = ingest.FeedStore(new_run_dir(spark, "feed"))
+    return ingest.ingest_folder(spark, data_dir, store, FEED_GLOB)
+
+
+def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed lines parsed into typed entries."""
+    return feed.feed_csv_parse(_feed(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines rejected by the parser, with the reason."""
+    return feed.feed_quarantine(_feed(spark, data_dir))
+
+
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, headers, byte-order marks, rejected and replayed lines, arrival span."""
+    return feed_reports.file_summary(_feed(spark, data_dir))
+
+
+def stream_ingest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries appended by the ingestion stream: valid lines without replays."""
+    return ingest.ingested_entries(spark, _ingested_store(spark, data_dir))
+
+
+def stream_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested entries that arrived more than an hour after emission."""
+    return feed_tables.late_lines(ingest.ingested_entries(spark, _ingested_store(spark, data_dir)))
+
+
+def stream_entries_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time entries per hour of emission from the windowed stream, open windows closed at the end."""
+    run = new_run_dir(spark, "feed_windows")
+    lines = ingest.feed_source(spark, data_dir, FEED_GLOB)
+    windows.start_window_counts(lines, f"{run}/windows", f"{run}/_checkpoint").awaitTermination()
+    return windows.close_open_windows(spark, f"{run}/windows", _feed(spark, data_dir))
+
+
+def feed_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every entry delivered by the feed, kept by merge."""
+    return ingest.current_entries(spark, _ingested_store(spark, data_dir))
+
+
+def stream_medals_by_noc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running medal counts per code over the feed's current entries."""
+    return ingest.medal_counts(spark, _ingested_store(spark, data_dir))
+
+
+def merge_feed_into_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The athlete table with the feed's current entries merged in, as its next version."""
+    run = new_run_dir(spark, "athletes_merged")
+    latest = ingest.current_entries(spark, _ingested_store(spark, data_dir))
+    return incremental.merge_into_table(spark, f"{run}/athletes", _athletes(spark, data_dir), latest)
+
+
+def athlete_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched output recomputed over the athlete entries merged with the feed."""
+    run = new_run_dir(spark, "athlete_etl_incremental")
+    store = ingest.FeedStore(f"{run}/feed")
+    return incremental.refresh_enriched(
+        spark, data_dir, FEED_GLOB, store, _athletes(spark, data_dir), _regions(spark, data_dir),
+        read_table(spark, data_dir, "summer_medals"), read_table(spark, data_dir, "winter_medals"),
+        f"{run}/output")
