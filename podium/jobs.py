@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium import presets
 from podium.operators import distributions, profile
-from podium.plans import checks, etl, feed_reports, pipeline, questions, reports
+from podium.plans import checks, estimates, etl, feed_reports, pipeline, questions, reports
 from podium.sources import feed
 from podium.streaming import feed_tables, incremental, ingest, windows
 from podium.session import new_run_dir
@@ -409,3 +409,30 @@ def athlete_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, FEED_GLOB, store, _athletes(spark, data_dir), _regions(spark, data_dir),
         read_table(spark, data_dir, "summer_medals"), read_table(spark, data_dir, "winter_medals"),
         f"{run}/output")
+
+
+# Estimates and models --------------------------------------------------------
+
+def approx_distinct_athletes_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and sketch-estimated distinct athletes per sport."""
+    return estimates.approx_distinct_athletes_by_sport(_athletes(spark, data_dir))
+
+
+def approx_top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 teams with most raw medal rows."""
+    return estimates.approx_top_teams(_athletes(spark, data_dir))
+
+
+def height_regression_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares predictions of missing heights from weight, sex and sport."""
+    return estimates.height_regression_impute(_athletes(spark, data_dir))
+
+
+def chained_impute_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw entries with Age, Height and Weight imputed by chained regressions."""
+    return estimates.chained_impute_measures(_athletes(spark, data_dir))
+
+
+def medal_win_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled medal chance of every enriched entry."""
+    return estimates.medal_win_classifier(_enriched(spark, data_dir))
