@@ -15,7 +15,7 @@ from podium.operators import distributions, profile
 from podium.plans import checks, estimates, etl, feed_reports, pipeline, questions, reports
 from podium.sources import feed
 from podium.streaming import feed_tables, incremental, ingest, windows
-from podium.session import new_run_dir
+from podium.session import new_run_dir, spread
 from podium.sources.tables import read_table, table_path
 
 CATEGORICAL = ["Sex", "Season", "Medal", "NOC", "Team"]
@@ -342,7 +342,8 @@ FEED_GLOB = "entry_feed.parquet"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "entry_feed")
+    # Parsing is CPU-bound: a feed held in few files is spread over all cores first.
+    return spread(read_table(spark, data_dir, "entry_feed"))
 
 
 def _ingested_store(spark: SparkSession, data_dir: str) -> ingest.FeedStore:

@@ -87,3 +87,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if done.count() <= max_rows:
         return F.broadcast(done)
     return done
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
+
+    A source held in few unsplittable files (one Parquet row group is one
+    split) is read by few tasks, and CPU-heavy work after the scan would run
+    on those tasks alone. Such an input is repartitioned round-robin; an input
+    that already has enough splits, as a large table on a cluster has, is
+    returned unchanged, with no shuffle added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
