@@ -107,25 +107,26 @@ def height_regression_impute(athletes: DataFrame, sexes: Sequence[str] = ("M", "
 
 # Chained imputation ------------------------------------------------------
 
-def _normal_equation_sums(df: DataFrame, y: str, xs: Sequence[str], weight: Column | None = None) -> list[Column]:
+def _normal_equation_sums(y: str, xs: Sequence[str], weight: Column | None = None,
+                          prefix: str = "") -> list[Column]:
     """Aggregates of sum(z_i * z_j) and sum(z_i * y) for z = (1, xs...), over rows where ``weight`` holds."""
     z = [F.lit(1.0)] + [F.col(c) for c in xs]
     aggs = []
     cond = weight if weight is not None else F.lit(True)
     for i in range(len(z)):
         for j in range(i, len(z)):
-            aggs.append(F.sum(F.when(cond, z[i] * z[j])).alias(f"zz_{i}_{j}"))
-        aggs.append(F.sum(F.when(cond, z[i] * F.col(y))).alias(f"zy_{i}"))
+            aggs.append(F.sum(F.when(cond, z[i] * z[j])).alias(f"{prefix}zz_{i}_{j}"))
+        aggs.append(F.sum(F.when(cond, z[i] * F.col(y))).alias(f"{prefix}zy_{i}"))
     return aggs
 
 
-def _system(row, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _system(row, k: int, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
     a = np.zeros((k, k))
     b = np.zeros(k)
     for i in range(k):
         for j in range(i, k):
-            a[i, j] = a[j, i] = row[f"zz_{i}_{j}"] or 0.0
-        b[i] = row[f"zy_{i}"] or 0.0
+            a[i, j] = a[j, i] = row[f"{prefix}zz_{i}_{j}"] or 0.0
+        b[i] = row[f"{prefix}zy_{i}"] or 0.0
     return a, b
 
 
@@ -136,10 +137,14 @@ def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol:
     ``col ~ 1 + others`` on rows where ``col`` was observed, using the current
     fills of the others, and replaces that column's fills with predictions.
     It stops when no fill moves by more than ``tol`` or after ``max_iter``
-    sweeps. Rows with every column observed never change, so their sums are
-    taken once; only incomplete rows are rewritten, and each sweep is
-    checkpointed to keep the lineage short. Observed values never change;
-    columns with fewer observed rows than coefficients keep their mean fill.
+    sweeps. Observed values never change; columns with fewer observed rows
+    than coefficients keep their mean fill.
+
+    Rows with every column observed never change, so their sums are taken
+    once, in one pass for all columns. Only incomplete rows are rewritten:
+    each column's fit is one aggregate over them, the largest move of the
+    sweep is carried in a column and read with the next aggregate, and the
+    rows are checkpointed once per sweep to keep the lineage short.
     """
     cols = list(cols)
     flags = {c: f"_obs_{c}" for c in cols}
@@ -148,20 +153,17 @@ def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol:
     complete = F.lit(True)
     for c in cols:
         complete = complete & F.col(flags[c])
-    means = base.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    fixed = {}
-    for c in cols:
-        xs = [o for o in cols if o != c]
-        fixed[c] = base.where(complete).agg(*_normal_equation_sums(base, c, xs)).first()
+    first = base.agg(*[F.avg(c).alias(c) for c in cols],
+                     *[a for c in cols for a in _normal_equation_sums(
+                         c, [o for o in cols if o != c], complete, prefix=f"{c}_")]).first()
     work = materialize(base.where(~complete).withColumns(
-        {c: F.coalesce(F.col(c), F.lit(means[c])) for c in cols}))
+        {**{c: F.coalesce(F.col(c), F.lit(first[c])) for c in cols}, "_moved": F.lit(0.0)}))
     for _ in range(max_iter):
-        moved = 0.0
         for c in cols:
             xs = [o for o in cols if o != c]
             k = len(xs) + 1
-            row = work.agg(*_normal_equation_sums(work, c, xs, F.col(flags[c]))).first()
-            a1, b1 = _system(fixed[c], k)
+            row = work.agg(*_normal_equation_sums(c, xs, F.col(flags[c]))).first()
+            a1, b1 = _system(first, k, prefix=f"{c}_")
             a2, b2 = _system(row, k)
             if np.trace(a1 + a2) == 0 or (a1 + a2)[0, 0] < k:
                 continue
@@ -170,9 +172,10 @@ def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol:
             for i, o in enumerate(xs):
                 pred = pred + F.lit(float(beta[i + 1])) * F.col(o)
             new = F.when(F.col(flags[c]), F.col(c)).otherwise(pred)
-            shift = work.agg(F.max(F.abs(new - F.col(c))).alias("d")).first()["d"] or 0.0
-            moved = max(moved, shift)
-            work = materialize(work.withColumn(c, new))
+            work = work.withColumns({"_moved": F.greatest("_moved", F.abs(new - F.col(c))), c: new})
+        work = materialize(work)
+        moved = work.agg(F.max("_moved").alias("d")).first()["d"] or 0.0
+        work = work.withColumn("_moved", F.lit(0.0))
         if moved <= tol:
             break
     keep = [c for c in df.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium import presets
 from podium.operators import models, relational
-from podium.session import broadcast_if_small
+from podium.session import broadcast_if_small, materialize
 
 # Groups whose sketch estimate is below this are recounted exactly; far above
 # the sketch's error at that size, so every group with fewer distinct values
@@ -70,7 +70,14 @@ def medal_label(df: DataFrame):
 
 
 def medal_win_classifier(enriched: DataFrame) -> DataFrame:
-    """Each enriched entry's modelled chance of a medal, next to whether it won one."""
+    """Each enriched entry's modelled chance of a medal, next to whether it won one.
+
+    The enriched rows are written once (a checkpoint) before fitting: the
+    mean imputation, the optimizer's passes and the scoring then read that
+    copy instead of rerunning the whole transform each time.
+    """
+    columns = ["ID", "Name", "Games", "Event", "Team", "NOC", "Medal", *CLASSIFIER_FEATURES]
+    enriched = materialize(enriched.select(*columns))
     model, data = models.medal_classifier(enriched, CLASSIFIER_FEATURES, medal_label(enriched))
     scored = models.score(model, data)
     return scored.select("ID", "Name", "Games", "Event", "Team", "NOC",
