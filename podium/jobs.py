@@ -15,7 +15,7 @@ from podium.operators import distributions, profile
 from podium.plans import checks, estimates, etl, feed_reports, pipeline, questions, reports
 from podium.sources import feed
 from podium.streaming import feed_tables, incremental, ingest, windows
-from podium.session import new_run_dir, spread
+from podium.session import materialize, new_run_dir, spread
 from podium.sources.tables import read_table, table_path
 
 CATEGORICAL = ["Sex", "Season", "Medal", "NOC", "Team"]
@@ -258,7 +258,8 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of rows kept, dropped and unresolved by integration."""
-    clean = _clean(spark, data_dir)
+    # The cleaned rows feed five of the counts: stored once, they are cleaned once.
+    clean = materialize(_clean(spark, data_dir))
     medals = _medals(spark, data_dir)
     integrated = pipeline.integrate_athletes(clean, _regions(spark, data_dir), medals)
     return checks.integration_checks(clean, integrated, _repaired(spark, data_dir), medals)

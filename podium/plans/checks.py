@@ -119,28 +119,31 @@ def integration_checks(clean: DataFrame, integrated: DataFrame, repaired: DataFr
                        medals: DataFrame) -> DataFrame:
     """Counts after integration: rows kept and dropped, unresolved teams, regions and codes.
 
-    Each check is a one-row aggregate; they are stacked with a union, so no
-    part is joined to another.
+    Each input is aggregated once for all of its counts, and the one-row
+    results are unpivoted to (check, value) rows and stacked. Pass a stored
+    ``clean`` table (and ``integrated`` built from it) so that the cleaning
+    runs once.
     """
-    def one(name: str, df: DataFrame, value: Column) -> DataFrame:
-        return df.agg(F.lit(name).alias("check"), value.cast("long").alias("value"))
+    def unpivot(counts: DataFrame) -> DataFrame:
+        return counts.unpivot([], counts.columns, "check", "value").select(
+            "check", F.col("value").cast("long").alias("value"))
 
     rows = F.count(F.lit(1))
     sized = (clean.select(F.lit(1).alias("_sign"))
              .unionByName(integrated.select(F.lit(-1).alias("_sign"))))
     keys = clean.select("NOC", "Year").distinct()
     parts = [
-        one("clean_rows", clean, rows),
-        one("integrated_rows", integrated, rows),
-        one("dropped_rows", sized, F.coalesce(F.sum("_sign"), F.lit(0))),
-        one("team_null", integrated, F.count_if(F.col("Team").isNull())),
-        one("region_null", integrated, F.count_if(F.col("Region").isNull())),
-        one("team_none", integrated, F.count_if(F.col("Team") == F.lit(presets.MISSING_TEXT))),
-        one("keys_without_tally", keys_without_tally(clean, medals), rows),
-        one("codes_unresolved", repaired, F.count_if(F.col("Country_Code") == F.lit(presets.MISSING_TEXT))),
-        one("tallies_unmatched", medals.join(keys, ["NOC", "Year"], "left_anti"), rows),
+        clean.agg(rows.alias("clean_rows")),
+        integrated.agg(rows.alias("integrated_rows")),
+        sized.agg(F.coalesce(F.sum("_sign"), F.lit(0)).alias("dropped_rows")),
+        integrated.agg(F.count_if(F.col("Team").isNull()).alias("team_null"),
+                       F.count_if(F.col("Region").isNull()).alias("region_null"),
+                       F.count_if(F.col("Team") == F.lit(presets.MISSING_TEXT)).alias("team_none")),
+        keys_without_tally(clean, medals).agg(rows.alias("keys_without_tally")),
+        repaired.agg(F.count_if(F.col("Country_Code") == F.lit(presets.MISSING_TEXT)).alias("codes_unresolved")),
+        medals.join(keys, ["NOC", "Year"], "left_anti").agg(rows.alias("tallies_unmatched")),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [unpivot(p) for p in parts])
 
 
 def extract_profile(tables: dict[str, DataFrame]) -> DataFrame:
