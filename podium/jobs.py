@@ -200,6 +200,12 @@ def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.namesakes(_athletes(spark, data_dir))
 
 
+def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal rows per entry of each host region at home against its other Games."""
+    return reports.host_advantage(_clean(spark, data_dir), read_table(spark, data_dir, "summer_medals"),
+                                  read_table(spark, data_dir, "winter_medals"))
+
+
 def invert_noc_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region to code, the greatest code winning."""
     return reports.invert_noc_lookup(_regions(spark, data_dir))

@@ -14,6 +14,7 @@ from podium import presets
 from podium.functions.expressions import nan_to_null, round_half_even
 from podium.operators import impute, repair
 from podium.plans import pipeline
+from podium.session import broadcast_if_small
 
 
 def distinct_rows_by_id(athletes: DataFrame) -> DataFrame:
@@ -150,3 +151,41 @@ def drop_incomplete_tallies(summer: DataFrame) -> DataFrame:
     """Summer tallies with no null in any column."""
     return summer.dropna(how="any")
 
+
+
+def host_games(summer: DataFrame, winter: DataFrame) -> DataFrame:
+    """(Year, Season, City, host): the host region of every Games named in the tallies.
+
+    The tallies repeat the host on each country's row; one row per Games
+    remains, the greatest host text should two rows of a Games disagree.
+    """
+    def hosts(tally: DataFrame, season: str) -> DataFrame:
+        return tally.select("Year", F.lit(season).alias("Season"), F.col("Host_city").alias("City"),
+                            "Host_country")
+
+    return (hosts(summer, "Summer").unionByName(hosts(winter, "Winter"))
+            .groupBy("Year", "Season", "City").agg(F.max("Host_country").alias("host")))
+
+
+def host_advantage(clean: DataFrame, summer: DataFrame, winter: DataFrame) -> DataFrame:
+    """Medal rows per entry of each region at the Games it hosted, against its other Games.
+
+    An entry is at home when its Team (the region of its code) is the host
+    region of its Games. Only regions with home entries are listed. The table
+    of Games is small and broadcast after its size is checked, so the entries
+    are aggregated by Team without being shuffled for the join.
+    """
+    games = broadcast_if_small(host_games(summer, winter))
+    rows = clean.where(F.col("Team").isNotNull()).join(games, ["Year", "Season", "City"], "left")
+    home = F.coalesce(F.col("Team") == F.col("host"), F.lit(False))
+    medal = ~F.col("Medal").eqNullSafe(F.lit(presets.MISSING_TEXT)) & F.col("Medal").isNotNull()
+    counts = rows.groupBy("Team").agg(
+        F.count_if(home).alias("home_entries"), F.count_if(home & medal).alias("home_medal_rows"),
+        F.count_if(~home).alias("away_entries"), F.count_if(~home & medal).alias("away_medal_rows"))
+
+    def rate(medals: str, entries: str):
+        return F.when(F.col(entries) > 0, F.col(medals) / F.col(entries))
+
+    return counts.where(F.col("home_entries") > 0).select(
+        "Team", "home_entries", "home_medal_rows", rate("home_medal_rows", "home_entries").alias("home_rate"),
+        "away_entries", "away_medal_rows", rate("away_medal_rows", "away_entries").alias("away_rate"))

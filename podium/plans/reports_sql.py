@@ -265,3 +265,27 @@ EXTRACT_STAGE_SQL = "\nUNION ALL\n".join(
     for t, cols in _TABLE_COLUMNS.items() for c in cols)
 
 STAGE_JSON_ROUNDTRIP_SQL = "SELECT * FROM athlete_events"
+
+HOST_ADVANTAGE_SQL = _CLEAN_AND_MEDALS + """,
+hosts AS (
+  SELECT Year, Season, City, max(Host_country) AS host FROM (
+    SELECT Year, 'Summer' AS Season, Host_city AS City, Host_country FROM summer_medals
+    UNION ALL
+    SELECT Year, 'Winter' AS Season, Host_city AS City, Host_country FROM winter_medals)
+  GROUP BY Year, Season, City),
+r AS (
+  SELECT c.Team, coalesce(c.Team = h.host, false) AS home,
+         (c.Medal IS DISTINCT FROM 'None' AND c.Medal IS NOT NULL) AS medal
+  FROM clean c LEFT JOIN hosts h ON c.Year = h.Year AND c.Season = h.Season AND c.City = h.City
+  WHERE c.Team IS NOT NULL),
+counts AS (
+  SELECT Team, count(*) FILTER (WHERE home) AS home_entries,
+         count(*) FILTER (WHERE home AND medal) AS home_medal_rows,
+         count(*) FILTER (WHERE NOT home) AS away_entries,
+         count(*) FILTER (WHERE NOT home AND medal) AS away_medal_rows
+  FROM r GROUP BY Team)
+SELECT Team, home_entries, home_medal_rows,
+       CASE WHEN home_entries > 0 THEN home_medal_rows / home_entries END AS home_rate,
+       away_entries, away_medal_rows,
+       CASE WHEN away_entries > 0 THEN away_medal_rows / away_entries END AS away_rate
+FROM counts WHERE home_entries > 0"""

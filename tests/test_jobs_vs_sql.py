@@ -34,6 +34,7 @@ CASES = [
     (jobs.sport_body_profile, reports_sql.SPORT_BODY_PROFILE_SQL),
     (jobs.sport_mean_measures, reports_sql.SPORT_MEAN_MEASURES_SQL),
     (jobs.namesakes, reports_sql.NAMESAKES_SQL),
+    (jobs.host_advantage, reports_sql.HOST_ADVANTAGE_SQL),
     (jobs.hierarchical_impute_levels, reports_sql.HIERARCHICAL_IMPUTE_LEVELS_SQL),
     (jobs.imputation_shift_check, reports_sql.IMPUTATION_SHIFT_CHECK_SQL),
     (jobs.invert_noc_lookup, reports_sql.INVERT_NOC_LOOKUP_SQL),
