@@ -30,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "podium", **conf: s
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Stream state (replay keys within the watermark, open windows) lives
+        # off the JVM heap in RocksDB, so large state does not pressure GC.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
