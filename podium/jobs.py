@@ -206,6 +206,16 @@ def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "winter_medals"))
 
 
+def medal_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's tallied medals per decade and its share of the decade's medals."""
+    return reports.medal_share_by_decade(_medals(spark, data_dir), _regions(spark, data_dir))
+
+
+def first_medal_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first Games at which each team won a medal of each colour."""
+    return reports.first_medal_year(_clean(spark, data_dir))
+
+
 def invert_noc_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region to code, the greatest code winning."""
     return reports.invert_noc_lookup(_regions(spark, data_dir))

@@ -189,3 +189,40 @@ def host_advantage(clean: DataFrame, summer: DataFrame, winter: DataFrame) -> Da
     return counts.where(F.col("home_entries") > 0).select(
         "Team", "home_entries", "home_medal_rows", rate("home_medal_rows", "home_entries").alias("home_rate"),
         "away_entries", "away_medal_rows", rate("away_medal_rows", "away_entries").alias("away_rate"))
+
+
+def medal_share_by_decade(medals: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each region's tallied medals per decade and its share of all medals of that decade.
+
+    Codes resolve to regions as in the all-time totals; unresolved codes form
+    one null region. The medal table has one row per code and year, so the
+    decade totals are a window over a table that does not grow with entries.
+    """
+    lookup = regions.select("NOC", "region")
+    with_region = medals.withColumn("region", F.lit(None).cast("string"))
+    with_region = repair.lookup_overwrite(with_region, lookup, "NOC", "NOC", "region", "region",
+                                          on_miss=None, null_text=presets.NA_TEXT)
+    decade = (F.floor(F.col("Year") / 10) * 10).cast("int")
+    per_region = with_region.groupBy(decade.alias("decade"), "region").agg(
+        (F.sum("Gold").cast("long") + F.sum("Silver") + F.sum("Bronze")).alias("medals"))
+    total = F.sum("medals").over(Window.partitionBy("decade"))
+    return per_region.select("decade", "region", "medals",
+                             F.when(total > 0, F.col("medals") / total).alias("share"))
+
+
+def first_medal_year(clean: DataFrame) -> DataFrame:
+    """Per Team (the region of the entry's code) and medal colour: the first Games it was won at.
+
+    Columns: Team, Medal, first_year, first_games (the smaller text when a
+    year held both Games), medal_rows. Medal rows are first counted per
+    Games with a hash aggregate, combined map-side, so a team holding a third
+    of all medals costs one partial row per task and Games; the earliest Games
+    is then picked from those counts, one row per Games.
+    """
+    won = clean.where(F.col("Medal").isin(*presets.MEDALS) & F.col("Team").isNotNull())
+    per_games = won.groupBy("Team", "Medal", "Year", "Games").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min(F.struct(F.col("Year"), F.col("Games")))
+    return per_games.groupBy("Team", "Medal").agg(
+        first.alias("_first"), F.sum("_rows").cast("long").alias("medal_rows")).select(
+        "Team", "Medal", F.col("_first.Year").alias("first_year"), F.col("_first.Games").alias("first_games"),
+        "medal_rows")

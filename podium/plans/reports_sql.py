@@ -289,3 +289,22 @@ SELECT Team, home_entries, home_medal_rows,
        away_entries, away_medal_rows,
        CASE WHEN away_entries > 0 THEN away_medal_rows / away_entries END AS away_rate
 FROM counts WHERE home_entries > 0"""
+
+MEDAL_SHARE_BY_DECADE_SQL = with_ctes(BLOCKS["repaired"], BLOCKS["medals"]) + """,
+per_region AS (
+  SELECT CAST(floor(m.Year / 10) * 10 AS INTEGER) AS decade,
+         CASE WHEN n.region = 'NA' THEN NULL ELSE n.region END AS region,
+         sum(m.Gold) + sum(m.Silver) + sum(m.Bronze) AS medals
+  FROM medals m LEFT JOIN noc_regions n ON m.NOC = n.NOC
+  GROUP BY 1, 2)
+SELECT decade, region, medals,
+       CASE WHEN sum(medals) OVER (PARTITION BY decade) > 0
+            THEN medals / sum(medals) OVER (PARTITION BY decade) END AS share
+FROM per_region"""
+
+FIRST_MEDAL_YEAR_SQL = _CLEAN_AND_MEDALS + """
+SELECT Team, Medal, min(Year) AS first_year,
+       min(Games) FILTER (WHERE Year = first_year_of_group) AS first_games, count(*) AS medal_rows
+FROM (SELECT *, min(Year) OVER (PARTITION BY Team, Medal) AS first_year_of_group FROM clean
+      WHERE Medal IN ('Gold', 'Silver', 'Bronze') AND Team IS NOT NULL)
+GROUP BY Team, Medal"""

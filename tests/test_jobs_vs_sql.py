@@ -35,6 +35,8 @@ CASES = [
     (jobs.sport_mean_measures, reports_sql.SPORT_MEAN_MEASURES_SQL),
     (jobs.namesakes, reports_sql.NAMESAKES_SQL),
     (jobs.host_advantage, reports_sql.HOST_ADVANTAGE_SQL),
+    (jobs.medal_share_by_decade, reports_sql.MEDAL_SHARE_BY_DECADE_SQL),
+    (jobs.first_medal_year, reports_sql.FIRST_MEDAL_YEAR_SQL),
     (jobs.hierarchical_impute_levels, reports_sql.HIERARCHICAL_IMPUTE_LEVELS_SQL),
     (jobs.imputation_shift_check, reports_sql.IMPUTATION_SHIFT_CHECK_SQL),
     (jobs.invert_noc_lookup, reports_sql.INVERT_NOC_LOOKUP_SQL),
