@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium import jobs
 from podium.sources import feed_sql
-from podium.streaming import streams_sql
+from podium.sources.tables import read_table
+from podium.streaming import ingest, streams_sql, windows
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -32,3 +36,49 @@ def test_feed_job_matches_sql(spark, data_root, folder, job, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} not found")
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def _split_feed_by_arrival(spark, data_dir, folder, parts):
+    """Write the feed as ``parts`` Parquet files in arrival order, older files with older times."""
+    lines = read_table(spark, data_dir, "entry_feed")
+    ordered = lines.withColumn("_t", F.unix_micros(F.col("arrived_at").cast("timestamp")))
+    bounds = ordered.select(F.percentile("_t", F.array(*[F.lit(i / parts) for i in range(1, parts)]))).first()[0]
+    edges = [None, *bounds, None]
+    base = time.time() - 3600
+    os.makedirs(folder)
+    for i in range(parts):
+        chunk = ordered
+        if edges[i] is not None:
+            chunk = chunk.where(F.col("_t") >= edges[i])
+        if edges[i + 1] is not None:
+            chunk = chunk.where(F.col("_t") < edges[i + 1])
+        stage = os.path.join(folder + "-stage", str(i))
+        chunk.drop("_t").coalesce(1).write.parquet(stage)
+        part = next(p for p in os.listdir(stage) if p.endswith(".parquet"))
+        target = os.path.join(folder, f"feed-{i:03d}.parquet")
+        shutil.copyfile(os.path.join(stage, part), target)
+        os.utime(target, (base + i * 10, base + i * 10))
+
+
+def test_ingestion_in_many_batches_equals_sql(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "feed")
+    _split_feed_by_arrival(spark, small_dir, folder, 5)
+    store = ingest.FeedStore(str(tmp_path / "store"))
+    source = ingest.feed_source(spark, folder, "*.parquet", files_per_batch=1)
+    query = ingest.start_ingest(spark, source, store, available_now=True)
+    query.awaitTermination()
+    assert len(ingest.committed_attempts(spark, store)) == 5
+    con = duck(small_dir)
+    assert_same(ingest.ingested_entries(spark, store), con, feed_sql.STREAM_INGEST_ENTRIES_SQL)
+    assert_same(ingest.current_entries(spark, store), con, feed_sql.FEED_UPSERT_LATEST_SQL)
+    assert_same(ingest.medal_counts(spark, store), con, feed_sql.STREAM_MEDALS_BY_NOC_SQL)
+
+
+def test_hourly_windows_in_many_batches_equal_sql(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "feed")
+    _split_feed_by_arrival(spark, small_dir, folder, 5)
+    source = ingest.feed_source(spark, folder, "*.parquet", files_per_batch=1)
+    sink, checkpoint = str(tmp_path / "windows"), str(tmp_path / "windows-checkpoint")
+    windows.start_window_counts(source, sink, checkpoint).awaitTermination()
+    got = windows.close_open_windows(spark, sink, read_table(spark, small_dir, "entry_feed"))
+    assert_same(got, duck(small_dir), feed_sql.STREAM_ENTRIES_PER_WINDOW_SQL)
