@@ -216,6 +216,11 @@ def first_medal_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_medal_year(_clean(spark, data_dir))
 
 
+def medal_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal rows per entry by Sex and five-year band of recorded age."""
+    return reports.medal_rate_by_age_band(_athletes(spark, data_dir))
+
+
 def invert_noc_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region to code, the greatest code winning."""
     return reports.invert_noc_lookup(_regions(spark, data_dir))

@@ -226,3 +226,20 @@ def first_medal_year(clean: DataFrame) -> DataFrame:
         first.alias("_first"), F.sum("_rows").cast("long").alias("medal_rows")).select(
         "Team", "Medal", F.col("_first.Year").alias("first_year"), F.col("_first.Games").alias("first_games"),
         "medal_rows")
+
+
+def medal_rate_by_age_band(athletes: DataFrame, band_years: int = 5) -> DataFrame:
+    """Medal rows per entry by Sex and age band, over raw entries with a recorded age.
+
+    Exact copies are removed first; imputed ages are not used, so the rates
+    show how winning varies with the ages actually recorded. Columns: Sex,
+    age_band (first year of the band), entries, medal_rows, medal_rate.
+    """
+    age = nan_to_null("Age")
+    rows = (athletes.dropDuplicates()
+            .where(age.isNotNull() & F.col("Sex").isNotNull())
+            .select("Sex", (F.floor(age / band_years) * band_years).cast("int").alias("age_band"),
+                    F.col("Medal").isNotNull().alias("_won")))
+    counts = rows.groupBy("Sex", "age_band").agg(F.count(F.lit(1)).alias("entries"),
+                                                 F.count_if("_won").alias("medal_rows"))
+    return counts.withColumn("medal_rate", F.col("medal_rows") / F.col("entries"))

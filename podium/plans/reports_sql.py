@@ -308,3 +308,9 @@ SELECT Team, Medal, min(Year) AS first_year,
 FROM (SELECT *, min(Year) OVER (PARTITION BY Team, Medal) AS first_year_of_group FROM clean
       WHERE Medal IN ('Gold', 'Silver', 'Bronze') AND Team IS NOT NULL)
 GROUP BY Team, Medal"""
+
+MEDAL_RATE_BY_AGE_BAND_SQL = with_ctes(_DISTINCT_RAW) + """
+SELECT Sex, CAST(floor(Age / 5) * 5 AS INTEGER) AS age_band, count(*) AS entries,
+       count(Medal) AS medal_rows, count(Medal) / count(*) AS medal_rate
+FROM dr WHERE Age IS NOT NULL AND NOT isnan(Age) AND Sex IS NOT NULL
+GROUP BY 1, 2"""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.host_advantage, reports_sql.HOST_ADVANTAGE_SQL),
     (jobs.medal_share_by_decade, reports_sql.MEDAL_SHARE_BY_DECADE_SQL),
     (jobs.first_medal_year, reports_sql.FIRST_MEDAL_YEAR_SQL),
+    (jobs.medal_rate_by_age_band, reports_sql.MEDAL_RATE_BY_AGE_BAND_SQL),
     (jobs.hierarchical_impute_levels, reports_sql.HIERARCHICAL_IMPUTE_LEVELS_SQL),
     (jobs.imputation_shift_check, reports_sql.IMPUTATION_SHIFT_CHECK_SQL),
     (jobs.invert_noc_lookup, reports_sql.INVERT_NOC_LOOKUP_SQL),
