@@ -7,7 +7,9 @@ import os
 import pytest
 
 from podium import jobs
-from podium.plans import pipeline_sql, profiles_sql, reports_sql
+from podium.plans import etl, pipeline_sql, profiles_sql, reports_sql
+from podium.sources import files
+from podium.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -77,3 +79,15 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
         pytest.skip(f"{data_dir} not found")
     con = duck(data_dir)
     assert_same(job(spark, data_dir), con, sql, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_job_from_csv_inputs_matches_sql(spark, data_root, folder, tmp_path):
+    data_dir = os.path.join(data_root, folder)
+    inputs = {}
+    for name in etl.INPUTS:
+        path = str(tmp_path / "csv" / name)
+        files.csv_sink(read_table(spark, data_dir, name), path)
+        inputs[name] = path
+    out = etl.athlete_etl(spark, inputs, str(tmp_path / "output"), str(tmp_path / "work"), input_format="csv")
+    assert_same(out, duck(data_dir), pipeline_sql.ENGINEER_FEATURES_SQL)
