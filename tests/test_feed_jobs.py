@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from podium import jobs
 from podium.sources import feed_sql
 from podium.sources.tables import read_table
-from podium.streaming import ingest, streams_sql, windows
+from podium.streaming import incremental, ingest, streams_sql, windows
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -82,3 +82,14 @@ def test_hourly_windows_in_many_batches_equal_sql(spark, small_dir, tmp_path):
     windows.start_window_counts(source, sink, checkpoint).awaitTermination()
     got = windows.close_open_windows(spark, sink, read_table(spark, small_dir, "entry_feed"))
     assert_same(got, duck(small_dir), feed_sql.STREAM_ENTRIES_PER_WINDOW_SQL)
+
+
+def test_merging_the_feed_twice_changes_nothing(spark, small_dir, tmp_path):
+    store = ingest.ingest_folder(spark, small_dir, ingest.FeedStore(str(tmp_path / "store")), "entry_feed.parquet")
+    latest = ingest.current_entries(spark, store)
+    root = str(tmp_path / "athletes")
+    athletes = read_table(spark, small_dir, "athlete_events")
+    first = incremental.merge_into_table(spark, root, athletes, latest)
+    second = incremental.merge_into_table(spark, root, athletes, latest)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert_same(second, duck(small_dir), feed_sql.MERGE_FEED_INTO_ATHLETES_SQL)
