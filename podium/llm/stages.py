@@ -1,0 +1,18 @@
+"""Intermediate tables, written where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from podium.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the shared checkpoint folder and read it back.
+
+    What follows reads the files instead of computing ``df`` again, also after
+    an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
