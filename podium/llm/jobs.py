@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, packing, planes
+from podium.llm import encoding, packing, planes, quality, secrets
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -38,3 +38,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents encoded with the many-language ranks and decoded again."""
     return encoding.rank_round_trip(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality statistics and verdict of every document."""
+    return quality.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern and all spans."""
+    return secrets.scan(_table(spark, data_dir, "documents"))
