@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, packing, planes, quality, secrets
+from podium.llm import encoding, licences, packing, pages, planes, quality, secrets
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -48,3 +48,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by pattern and all spans."""
     return secrets.scan(_table(spark, data_dir, "documents"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and statements in every document."""
+    return licences.scan(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(_table(spark, data_dir, "pages"))
