@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, licences, packing, pages, planes, quality, secrets
+from podium.llm import encoding, licences, neighbours, packing, pages, planes, quality, secrets
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -58,3 +58,9 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
