@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, licences, neighbours, packing, pages, planes, quality, secrets
+from podium.llm import encoding, licences, neighbours, packing, pages, planes, quality, repeats, secrets
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -64,3 +64,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur more than once."""
+    return repeats.removal_report(_table(spark, data_dir, "documents"))
