@@ -1,0 +1,38 @@
+"""Connected components of a graph whose edges fill a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from podium.llm.stages import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (columns a, b).
+
+    Every round links each node's larger neighbours to its smallest one, and
+    then its smaller neighbours too, so paths halve until every node hangs on
+    its root. The smallest neighbour is aggregated before the shuffle, and no
+    node's neighbours are ever gathered.
+    """
+    both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+    def linked(edges: DataFrame) -> DataFrame:
+        """Edges (a, b) with a > b, and c, the smallest of a and its listed neighbours."""
+        least = edges.groupBy("a").agg(F.min("b").alias("c")).withColumn("c", F.least("a", "c"))
+        return edges.join(least, "a")
+
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
+    before = None
+    while True:
+        large = linked(both(edges)).where("b > a").select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()
+        small = linked(large)
+        edges = stored(small.select(F.col("b").alias("a"), F.col("c").alias("b"))
+                       .unionByName(small.select("a", F.col("c").alias("b"))).where("a != b").distinct(), "edges")
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

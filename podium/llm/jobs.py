@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, licences, neighbours, packing, pages, planes, quality, repeats, secrets
+from podium.llm import encoding, licences, near, neighbours, packing, pages, planes, quality, repeats, secrets
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur more than once."""
     return repeats.removal_report(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near.similar_groups(_table(spark, data_dir, "documents"))
