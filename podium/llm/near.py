@@ -178,3 +178,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return rows.join(least, "root", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row of each near-duplicate group with the smallest id, with all its columns.
+
+    Rows are told apart by id and text; of rows alike in both, one stays.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    groups = similar_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    first = groups.where("key = component_id").select("key").distinct()
+    # Keys may hold a null id, which a join on the struct would not match.
+    same = F.xxhash64("key").alias("hash")
+    return (rows.select("doc", same).join(first.select(same), "hash", "left_semi").dropDuplicates(["hash"])
+            .select("doc.*"))

@@ -69,6 +69,13 @@ def test_odd_tables(spark, odd_docs):
     assert near.similar_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, odd_docs):
+    kept = near.keep_one_per_group(odd_docs.unionByName(odd_docs.where("doc_id = 7")))
+    assert kept.columns == odd_docs.columns
+    ids = sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect())
+    assert ids == sorted([-1, 3, *(i for i in range(len(ODD_TEXTS)) if i != 6)])
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(4)
     for size in [*range(1, 60), 100, 500, 3000]:
