@@ -13,9 +13,11 @@ stripped AS (
 ),
 split AS (
   SELECT *, regexp_replace(l2, '^' || chr(65279), '') = '{_HEADER}' AS is_header,
-         list_transform(regexp_extract_all(l2, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda f: CASE WHEN starts_with(f, '"') AND suffix(f, '"') AND length(f) >= 2
-                     THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS uq
+         list_transform(regexp_extract_all(',' || l2, ',((?:"(?:[^"]|"")*"|[^,])*)', 1),
+           lambda f: CASE WHEN regexp_matches(f, '^"(?:[^"]|"")*"')
+                     THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                          || substring(f, length(regexp_extract(f, '^"(?:[^"]|"")*"')) + 1)
+                     ELSE f END) AS uq
   FROM stripped
 ),
 fields AS (
