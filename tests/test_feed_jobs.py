@@ -8,6 +8,7 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from podium import jobs
 from podium.sources import feed_sql
@@ -93,3 +94,33 @@ def test_merging_the_feed_twice_changes_nothing(spark, small_dir, tmp_path):
     second = incremental.merge_into_table(spark, root, athletes, latest)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert_same(second, duck(small_dir), feed_sql.MERGE_FEED_INTO_ATHLETES_SQL)
+
+
+def test_a_batch_stopped_after_any_write_and_retried_leaves_no_trace(spark, small_dir, tmp_path, monkeypatch):
+    lines = read_table(spark, small_dir, "entry_feed")
+    first, second = lines.where("feed_id % 2 = 0"), lines.where("feed_id % 2 = 1")
+    whole, broken = ingest.FeedStore(str(tmp_path / "whole")), ingest.FeedStore(str(tmp_path / "broken"))
+    for store in (whole, broken):
+        ingest.process_batch(spark, store, first, 0)
+    ingest.process_batch(spark, whole, second, 1)
+
+    writes = {"left": 0}
+    write = DataFrameWriter.parquet
+
+    def stopping(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        writes["left"] -= 1
+        if writes["left"] == 0:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        for n in range(1, 5):  # quarantine, entries, current entries, medal counts
+            writes["left"] = n
+            with pytest.raises(InterruptedError):
+                ingest.process_batch(spark, broken, second, 1)
+    for _ in range(2):  # the second time, the batch is committed and skipped
+        ingest.process_batch(spark, broken, second, 1)
+    for table in (ingest.ingested_entries, ingest.quarantine, ingest.current_entries, ingest.medal_counts):
+        a, b = table(spark, whole), table(spark, broken)
+        assert a.count() == b.count() and a.exceptAll(b).isEmpty(), table.__name__
