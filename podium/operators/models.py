@@ -1,28 +1,23 @@
 """Models fitted from distributed sufficient statistics.
 
 A linear model's normal equations need only sums of products of its
-features, which one aggregate collects map-side. With categorical factors
-the sums are taken per factor level, so the pass over the data yields a table
-with one row per level combination; the small linear system is solved on the
-driver, and predictions are joins to small effect tables or plain
-expressions. The classifier uses Spark ML's logistic regression, which also
-trains by tree aggregation.
+features, which one aggregate collects map-side. A factor with many levels is
+taken out first by centring the rows of each level on the cluster, so only a
+small linear system is solved on the driver, whatever the number of levels.
+The classifier uses Spark ML's logistic regression, which also trains by tree
+aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import nan_to_null
-from podium.session import broadcast_if_small, materialize
-
-# Largest number of factor level combinations whose statistics are solved on the driver.
-MAX_LEVELS = 100_000
+from podium.session import materialize
 
 
 def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
@@ -30,57 +25,20 @@ def _solve(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(xtx, xty, rcond=None)[0]
 
 
-@dataclass
-class FactorModel:
-    """y = intercept + slope * x + one effect per level of each factor."""
-
-    intercept: float
-    slope: float
-    effects: dict[str, dict]
-
-    def effect_table(self, spark, factor: str, key_type: str = "string") -> DataFrame:
-        """(level, effect) rows of one factor, to join to the rows to predict."""
-        rows = [(k, float(v)) for k, v in self.effects[factor].items()]
-        return spark.createDataFrame(rows, f"{factor} {key_type}, _eff_{factor} double")
-
-
-def fit_slope_with_factors(train: DataFrame, y: str, x: str, factors: Sequence[str]) -> FactorModel:
-    """Least-squares fit of ``y = a + b*x + sum of factor level effects`` over ``train``.
+def fit_within_groups(train: DataFrame, y: str, xs: Sequence[str], group: str) -> tuple[np.ndarray, DataFrame]:
+    """Least-squares fit of ``y`` on ``xs`` with an intercept for every value of ``group``.
 
-    One aggregate gives n, sums of x, x², y and x*y per level combination;
-    the normal equations are assembled from them. The first level of each
-    factor is the baseline (effect 0); fitted values do not depend on it.
+    Taking each group's means off its rows removes the intercepts, so the
+    system solved on the driver has one row per ``x``, however many groups
+    there are. Returns the slopes and the means of ``y`` and ``xs`` per group.
     """
-    stats = materialize(train.groupBy(*factors).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(F.col(x) * F.col(x)).alias("sxx"),
-        F.sum(y).alias("sy"), F.sum(F.col(x) * F.col(y)).alias("sxy")))
-    if stats.count() > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} factor level combinations")
-    rows = stats.collect()
-    levels = {f: sorted({r[f] for r in rows}) for f in factors}
-    slots: dict[tuple[str, object], int] = {}
-    p = 2
-    for f in factors:
-        for v in levels[f][1:]:
-            slots[(f, v)] = p
-            p += 1
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
-    e_x = np.zeros(p)
-    e_x[1] = 1.0
-    for r in rows:
-        z = np.zeros(p)
-        z[0] = 1.0
-        for f in factors:
-            slot = slots.get((f, r[f]))
-            if slot is not None:
-                z[slot] = 1.0
-        xtx += (r["n"] * np.outer(z, z) + r["sx"] * (np.outer(z, e_x) + np.outer(e_x, z))
-                + r["sxx"] * np.outer(e_x, e_x))
-        xty += r["sy"] * z + r["sxy"] * e_x
-    beta = _solve(xtx, xty)
-    effects = {f: {v: (beta[slots[(f, v)]] if (f, v) in slots else 0.0) for v in levels[f]} for f in factors}
-    return FactorModel(float(beta[0]), float(beta[1]), effects)
+    columns = [y, *xs]
+    means = materialize(train.groupBy(group).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns]))
+    centred = train.join(means, group).select(*[(F.col(c) - F.col(f"_mean_{c}")).alias(c) for c in columns])
+    sums = centred.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{i}_{j}")
+                         for i, a in enumerate(xs) for j, b in enumerate(columns)]).first()
+    system = np.array([[sums[f"{i}_{j}"] or 0.0 for j in range(len(columns))] for i in range(len(xs))])
+    return _solve(system[:, 1:], system[:, 0]), means
 
 
 def height_regression_impute(athletes: DataFrame, sexes: Sequence[str] = ("M", "F")) -> DataFrame:
@@ -91,18 +49,17 @@ def height_regression_impute(athletes: DataFrame, sexes: Sequence[str] = ("M", "
     (Sex, Sport, Weight) among rows with missing Height, present Weight, Sex
     in ``sexes`` and a Sport seen in training.
     """
+    flags = {f"_is_{sex}": (F.col("Sex") == sex).cast("double") for sex in sexes[1:]}
     rows = athletes.select("Sex", "Sport", nan_to_null("Height").alias("Height"),
-                           nan_to_null("Weight").alias("Weight"))
-    eligible = F.col("Sex").isin(*sexes) & F.col("Sport").isNotNull()
-    train = rows.where(eligible & F.col("Height").isNotNull() & F.col("Weight").isNotNull())
-    model = fit_slope_with_factors(train, "Height", "Weight", ["Sex", "Sport"])
-    spark = athletes.sparkSession
-    wanted = (rows.where(eligible & F.col("Height").isNull() & F.col("Weight").isNotNull())
-              .select("Sex", "Sport", "Weight").distinct())
-    joined = (wanted.join(F.broadcast(model.effect_table(spark, "Sex")), "Sex")
-              .join(broadcast_if_small(model.effect_table(spark, "Sport")), "Sport"))
-    pred = F.lit(model.intercept) + F.lit(model.slope) * F.col("Weight") + F.col("_eff_Sex") + F.col("_eff_Sport")
-    return joined.select("Sex", "Sport", "Weight", pred.alias("height_pred"))
+                           nan_to_null("Weight").alias("Weight")).withColumns(flags)
+    rows = rows.where(F.col("Sex").isin(*sexes) & F.col("Sport").isNotNull() & F.col("Weight").isNotNull())
+    xs = ["Weight", *flags]
+    slopes, means = fit_within_groups(rows.where(F.col("Height").isNotNull()), "Height", xs, "Sport")
+    predicted = F.col("_mean_Height")
+    for slope, x in zip(slopes, xs):
+        predicted = predicted + F.lit(float(slope)) * (F.col(x) - F.col(f"_mean_{x}"))
+    wanted = rows.where(F.col("Height").isNull()).select("Sex", "Sport", *xs).distinct()
+    return wanted.join(means, "Sport").select("Sex", "Sport", "Weight", predicted.alias("height_pred"))
 
 
 # Chained imputation ------------------------------------------------------
@@ -130,14 +87,15 @@ def _system(row, k: int, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
     return a, b
 
 
-def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol: float = 0.01) -> DataFrame:
+def chained_impute(df: DataFrame, cols: Sequence[str], tol: float = 0.01, patience: int = 20) -> DataFrame:
     """Impute ``cols`` jointly: each is regressed on the others, in turn, until the fills settle.
 
     Missing values (null or NaN) start at the column mean. Each sweep fits
     ``col ~ 1 + others`` on rows where ``col`` was observed, using the current
     fills of the others, and replaces that column's fills with predictions.
-    It stops when no fill moves by more than ``tol`` or after ``max_iter``
-    sweeps. Observed values never change; columns with fewer observed rows
+    It ends when no fill moves by more than ``tol``. If the largest move has not
+    become smaller for ``patience`` sweeps, the fills do not settle and an
+    ArithmeticError is raised. Observed values never change; columns with fewer observed rows
     than coefficients keep their mean fill.
 
     Rows with every column observed never change, so their sums are taken
@@ -158,7 +116,8 @@ def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol:
                          c, [o for o in cols if o != c], complete, prefix=f"{c}_")]).first()
     work = materialize(base.where(~complete).withColumns(
         {**{c: F.coalesce(F.col(c), F.lit(first[c])) for c in cols}, "_moved": F.lit(0.0)}))
-    for _ in range(max_iter):
+    least, since = float("inf"), 0
+    while True:
         for c in cols:
             xs = [o for o in cols if o != c]
             k = len(xs) + 1
@@ -178,6 +137,9 @@ def chained_impute(df: DataFrame, cols: Sequence[str], max_iter: int = 10, tol:
         work = work.withColumn("_moved", F.lit(0.0))
         if moved <= tol:
             break
+        least, since = (moved, 0) if moved < least else (least, since + 1)
+        if since >= patience:
+            raise ArithmeticError(f"the fills of {cols} do not settle: one still moves by {moved}")
     keep = [c for c in df.columns]
     return base.where(complete).select(*keep).unionByName(work.select(*keep))
 

@@ -120,7 +120,7 @@ def test_height_regression_matches_brute_force(spark, sf_dir, athletes):
         assert value == pytest.approx(predict(*key), rel=1e-7)
 
 
-def _brute_force_chained(data, max_iter=10, tol=0.01):
+def _brute_force_chained(data, max_iter=1000, tol=0.01):
     """The same chained regression in plain numpy, for a small table."""
     arr = np.array(data, dtype=float)
     obs = ~np.isnan(arr)
