@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podium import presets
 from podium.operators import profile, relational
+from podium.session import materialize
 
 
 def sport_sizes(clean: DataFrame) -> DataFrame:
@@ -25,18 +26,20 @@ def largest_sports(clean: DataFrame) -> DataFrame:
     return profile.largest_groups(sport_sizes(clean), "entries").select("Sport", "entries")
 
 
-def largest_sport(clean: DataFrame) -> DataFrame:
-    """The single largest Sport; on a tie the smallest Sport text. One row."""
-    return sport_sizes(clean).orderBy(F.desc("entries"), F.asc("Sport")).limit(1).select("Sport")
-
-
 def top_medal_rows_in_largest_sport(clean: DataFrame, key: str, k: int = presets.TOP_K) -> DataFrame:
-    """In the largest sport, the ``k`` values of ``key`` with most medal rows (Medal not 'None')."""
-    in_sport = clean.join(F.broadcast(largest_sport(clean)), "Sport", "left_semi")
-    medal_rows = (in_sport.where(~F.col("Medal").eqNullSafe(F.lit(presets.MISSING_TEXT)))
-                  .where(F.col(key).isNotNull())
-                  .groupBy(key).agg(F.count(F.lit(1)).alias("medal_rows")))
-    return relational.top_k(medal_rows, "medal_rows", key, k)
+    """In the largest sport, the ``k`` values of ``key`` with most medal rows (Medal not 'None').
+
+    One aggregate by sport and ``key`` gives both the sports' sizes (the
+    smallest Sport text wins a tie) and the ranking inside the largest.
+    """
+    medal = ~F.col("Medal").eqNullSafe(F.lit(presets.MISSING_TEXT))
+    counts = materialize(clean.where(F.col("Sport").isNotNull()).groupBy("Sport", key).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(medal).alias("medal_rows")))
+    largest = (counts.groupBy("Sport").agg(F.sum("entries").alias("entries"))
+               .orderBy(F.desc("entries"), F.asc("Sport")).limit(1).select("Sport").collect())
+    in_sport = counts.where(F.col("Sport") == F.lit(largest[0]["Sport"] if largest else None))
+    ranked = in_sport.where((F.col("medal_rows") > 0) & F.col(key).isNotNull()).select(key, "medal_rows")
+    return relational.top_k(ranked, "medal_rows", key, k)
 
 
 def top_teams_in_largest_sport(clean: DataFrame, k: int = presets.TOP_K) -> DataFrame:
