@@ -1,8 +1,8 @@
-"""CSV and JSON sources and sinks, and versioned outputs that replace each other atomically.
+"""CSV and JSON sources and sinks, and outputs that replace each other as a whole.
 
-CSV options keep text exactly: commas and double quotes are quoted with
-doubled quotes, leading and trailing spaces are kept, null is written as an
-empty field and the empty string as a quoted empty field. JSON stage files
+CSV options keep text exactly: commas, double quotes and line breaks are quoted
+with doubled quotes, leading and trailing spaces are kept, null is written as
+an empty field and the empty string as a quoted empty field. JSON stage files
 keep null fields, so a re-read restores every column.
 """
 
@@ -30,12 +30,17 @@ _CSV_WRITE = {
     "encoding": "UTF-8",
 }
 
+# What the reader puts for a field with nothing in it, not even quotes, so that
+# it can be told from the empty string; no text holds this control character.
+_NOTHING = "\x00"
+
 _CSV_READ = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": _NOTHING,
     "emptyValue": "",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -45,23 +50,29 @@ _CSV_READ = {
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
              na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
-    """Read CSV files with a header into ``schema``.
+    """Read CSV files with a header into ``schema``, matching columns by name.
 
-    Every field is read as text first; the NA tokens become null and the rest
-    is cast to the declared type. Line ends may be LF, CRLF or CR alone, and a
-    byte-order mark before the header is dropped.
+    The files may hold the columns in any order, and others besides; a missing
+    column is an error. The NA tokens become null. Whole numbers may be written
+    as decimals (``2016.0``), as tools do whose integer columns have gaps. Any
+    other value that does not fit its column stops the read and is named. Line
+    ends may be LF, CRLF or CR alone, and a byte-order mark is dropped.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.options(**_CSV_READ).option("mode", "PERMISSIVE")
-           .schema(text_schema).csv(path))
+    raw = spark.read.options(**_CSV_READ).options(multiLine="false", enforceSchema="false").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {raw.columns}")
     tokens = list(na_tokens)
     cols: list[Column] = []
     for f in schema.fields:
-        c = F.col(f.name)
-        c = F.when(~c.isin(tokens), c)
+        text = F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`"))
+        value = text
+        if isinstance(f.dataType, T.IntegralType):
+            value = F.regexp_replace(text, r"\.0+$", "")
         if not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
+            wrong = F.raise_error(F.concat(F.lit(f"{f.name} is not a {f.dataType.simpleString()}: "), text))
+            value = F.coalesce(value.try_cast(f.dataType), F.when(text.isNotNull(), wrong.cast(f.dataType)))
+        cols.append(value.alias(f.name))
     return raw.select(*cols)
 
 
@@ -75,6 +86,24 @@ def csv_read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.options(**_CSV_READ).schema(schema).csv(path)
 
 
+def replace_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the CSV folder ``path``, in place of what was there.
+
+    The rows are written beside ``path`` first, so a write that stops leaves the
+    old output whole. The old output is then moved aside, to
+    ``<path>.replaced-<time>``, for its owner to keep or delete.
+    """
+    spark = df.sparkSession
+    fs, target = _fs(spark, path.rstrip("/"))
+    version = new_version_path("").removeprefix("/v=")
+    beside = lambda kind: spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.{kind}-{version}")
+    csv_sink(df, beside("new").toString())
+    if fs.exists(target) and not fs.rename(target, beside("replaced")):
+        raise OSError(f"{path} cannot be moved aside")
+    if not fs.rename(beside("new"), target):
+        raise OSError(f"the new output cannot be moved to {path}")
+
+
 def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON Lines, keeping null fields."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
@@ -99,6 +128,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Location, bytes and time of change of the file ``path`` or of every file in that folder."""
+    fs, jpath = _fs(spark, path)
+    return [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(jpath) if f.isFile()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -106,8 +141,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def new_version_path(root: str) -> str:
     """A fresh version folder under ``root``; names sort by creation time."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/v={stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:6]}"
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+    return f"{root.rstrip('/')}/v={stamp}-{now % 10**9:09d}-{uuid.uuid4().hex[:6]}"
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
