@@ -12,11 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import nan_to_null
-from podium.session import broadcast_if_small
+from podium.session import broadcast_if_small, materialize
 
 GRID_POINTS = 200
 MAX_BINS = 50
@@ -43,6 +43,38 @@ def quartile_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
                     F.col("_q")[2].alias("q3"), "_min", "_max"))
 
 
+def spread_quartile_stats(long: DataFrame, key: str, accuracy: int = 10_000) -> DataFrame:
+    """``quartile_stats`` for columns with any number of distinct values, such as ids.
+
+    A sketch brackets each quartile between two values few ranks apart. The
+    values below a bracket are only counted, and only those inside it are
+    sorted, so no task holds more than a few in ``accuracy`` of the values.
+    """
+    n = F.count(F.lit(1))
+    sizes = long.groupBy(key).agg(n.alias("n"), F.min("value").alias("_min"), F.max("value").alias("_max"))
+    points = materialize(sizes.select("*", F.explode(F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("p")))
+    sketch = long.groupBy(key).agg(F.percentile_approx(
+        "value", [p + step * 3 / accuracy for p in (0.25, 0.5, 0.75) for step in (-1, 1)], accuracy).alias("edges"))
+    at = (F.col("p") * 8 - 2).cast("int")
+    # The ranks wanted are those on both sides of p * (n - 1), from 0; in a short
+    # column the sketch may be off by whole ranks, and all values are taken.
+    short = F.col("n") <= accuracy
+    wanted = F.broadcast(materialize(points.join(sketch, key).select(  # three rows for each column
+        key, "n", "_min", "_max", "p", (F.col("p") * (F.col("n") - 1)).alias("position"),
+        F.when(short, F.col("_min")).otherwise(F.get("edges", at)).alias("lo"),
+        F.when(short, F.col("_max")).otherwise(F.get("edges", at + 1)).alias("hi"))))
+    found = long.join(wanted, key).where(F.col("value") <= F.col("hi"))
+    inside = F.when(F.col("value") >= F.col("lo"), F.col("value"))
+    counts = found.groupBy(key, "p", "position", inside.alias("value")).agg(n.alias("rows"))
+    up_to = F.sum("rows").over(Window.partitionBy(key, "p").orderBy(F.asc_nulls_first("value")))
+    value_at = lambda rank: F.min(F.when((F.col("value").isNotNull()) & (F.col("up_to") > rank), F.col("value")))
+    low, high = value_at(F.floor("position")), value_at(F.ceil("position"))
+    share = F.first("position") - F.floor(F.first("position"))
+    quartiles = (counts.withColumn("up_to", up_to).groupBy(key, "p").agg((low + (high - low) * share).alias("q"))
+                 .groupBy(key).pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q")).toDF(key, "q1", "median", "q3"))
+    return sizes.join(quartiles, key).select(key, "n", "q1", "median", "q3", "_min", "_max")
+
+
 def box_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier counts per group of ``keys`` over long-form values.
 
@@ -198,7 +230,7 @@ def pair_bins(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     params = {r["column_name"]: r for r in
-              bin_rule(quartile_stats(long_values(df, cols), ["column_name"])).collect()}
+              bin_rule(spread_quartile_stats(long_values(df, cols), "column_name")).collect()}
     binned = {}
     for c in cols:
         p = params.get(c)

@@ -31,20 +31,16 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def count_distinct(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct non-missing values per column, and the same plus one when any value is missing.
 
-    Values are compared exactly as stored. Spark plans the distinct counts of
-    all columns as one aggregate that deduplicates map-side first.
+    Rows are turned into (column, value) pairs, which are deduplicated map-side,
+    so no row is carried along once per column. A number's text is exact.
     """
     cols = list(cols or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        frac = _is_fractional(df, c)
-        v = nan_to_null(c) if frac else F.col(c)
-        aggs += [F.count_distinct(v).alias(f"d{i}"), F.count_if(is_missing(c, frac)).alias(f"m{i}")]
-    row = df.agg(*aggs)
-    stacked = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("distinct_values"),
-                        (F.col(f"d{i}") + (F.col(f"m{i}") > 0).cast("long")).alias("distinct_with_missing"))
-               for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*stacked)))
+    # Adding zero makes the two floating zeros one value.
+    values = df.select(*[(nan_to_null(c) + F.lit(0.0)).alias(c) if _is_fractional(df, c) else F.col(c) for c in cols])
+    counts = _as_text_pairs(values, cols).distinct().groupBy("column_name").agg(
+        F.count("value").alias("distinct_values"), F.count(F.lit(1)).alias("distinct_with_missing"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(counts, "column_name", "left").fillna(0)
 
 
 def _as_text_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import broadcast_if_small
+from podium.session import broadcast_lookup
 
 
 def fill_constant(df: DataFrame, col: str, value) -> DataFrame:
@@ -45,7 +45,7 @@ def lookup_overwrite(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str
     size is proven small, otherwise shuffle-joined.
     """
     small = unique_lookup(lookup.select(lookup_key, lookup_value), lookup_key, lookup_value)
-    small = broadcast_if_small(small.withColumnsRenamed({lookup_key: "_lk", lookup_value: "_lv"}))
+    small = broadcast_lookup(small.withColumnsRenamed({lookup_key: "_lk", lookup_value: "_lv"}))
     found = F.col("_lv")
     if null_text is not None:
         found = F.nullif(found, F.lit(null_text))
@@ -91,7 +91,7 @@ def fill_from_lookup(df: DataFrame, target: str, by: str, lookup: DataFrame,
     A row whose ``by`` is absent from the lookup gets ``on_miss``. Present
     values are never changed.
     """
-    small = broadcast_if_small(
+    small = broadcast_lookup(
         unique_lookup(lookup.select(lookup_key, lookup_value), lookup_key, lookup_value)
         .withColumnsRenamed({lookup_key: "_lk", lookup_value: "_lv"}))
     joined = df.join(small, df[by] == small["_lk"], "left")

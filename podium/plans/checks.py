@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from podium import presets
 from podium.functions.expressions import is_missing
-from podium.session import broadcast_if_small
+from podium.session import broadcast_lookup
 
 
 def _lookup(regions: DataFrame) -> DataFrame:
     """Code to region, one row per code, 'NA' kept as text."""
-    return broadcast_if_small(regions.groupBy("NOC").agg(F.max("region").alias("region")))
+    return broadcast_lookup(regions.groupBy("NOC").agg(F.max("region").alias("region")))
 
 
 def nocs_without_region(athletes: DataFrame, regions: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def nocs_without_region(athletes: DataFrame, regions: DataFrame) -> DataFrame:
 def keys_without_tally(clean: DataFrame, medals: DataFrame) -> DataFrame:
     """(NOC, Year) pairs of cleaned entries with no medal tally, with their row counts."""
     pairs = clean.groupBy("NOC", "Year").agg(F.count(F.lit(1)).alias("rows"))
-    return pairs.join(broadcast_if_small(medals.select("NOC", "Year")), ["NOC", "Year"], "left_anti")
+    return pairs.join(broadcast_lookup(medals.select("NOC", "Year")), ["NOC", "Year"], "left_anti")
 
 
 def duplicate_entry_groups(athletes: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def input_validation_report(athletes: DataFrame, regions: DataFrame, summer: Dat
         F.count_if(F.isnan("Age") | F.isnan("Height") | F.isnan("Weight")).alias("nan_measure"),
     ).unpivot([], ["sex_invalid", "medal_invalid", "season_invalid", "games_mismatch", "nan_measure"],
               "check", "violations")
-    known = broadcast_if_small(regions.select("NOC").where(F.col("NOC").isNotNull()).distinct())
+    known = broadcast_lookup(regions.select("NOC").where(F.col("NOC").isNotNull()).distinct())
     unknown = athletes.select("NOC").join(known, "NOC", "left_anti")
     parts = [
         _extra_rows(regions, ["NOC"], "noc_duplicate"),

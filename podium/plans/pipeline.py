@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium import presets, schemas
 from podium.functions.expressions import bmi, row_total
 from podium.operators import encode, impute, relational, repair
-from podium.session import broadcast_if_small, materialize
+from podium.session import broadcast_lookup, materialize
 
 MEASURES = list(presets.MEASURES)
 
@@ -130,7 +130,7 @@ def join_tallies(df: DataFrame, medals: DataFrame, keys: list[str]) -> DataFrame
     are not shuffled.
     """
     tallies = medals.select(*keys, *[F.col(m).alias(f"Team_{m}_Per_Year") for m in presets.MEDALS])
-    small = broadcast_if_small(tallies)
+    small = broadcast_lookup(tallies)
     return df.join(small, keys, "inner").select(*df.columns, *schemas.TALLY_COLUMNS)
 
 

@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived statistics or lookup table may have to be
-# broadcast to every task; beyond it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
+# Largest size in which a derived statistics or lookup table is broadcast to
+# every task; beyond it the join falls back to a shuffle join.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "podium", **conf: str) -> SparkSession:
@@ -80,17 +80,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Materialize a derived table and mark it for broadcast only when its size is proven small.
 
-    The table is checkpointed, so counting it costs no second pass over its
-    input. Above ``max_rows`` it is returned unmarked and joins against it use
+    The table is checkpointed, so measuring it costs no second pass over its
+    input. Above ``max_bytes`` it is returned unmarked and joins against it use
     a shuffle join instead.
     """
     done = materialize(df)
-    if done.count() <= max_rows:
-        return F.broadcast(done)
-    return done
+    widths = [F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.typeName() in ("string", "binary")
+              else F.lit(8) for f in done.schema.fields]
+    size = done.agg(F.sum(sum(widths, F.lit(8)))).first()[0] or 0
+    return F.broadcast(done) if size <= max_bytes else done
+
+
+def broadcast_lookup(df: DataFrame) -> DataFrame:
+    """A lookup ready to be joined: left to Spark where the planner knows it to be small, else measured.
+
+    A table derived from small files has a small planned size, and Spark
+    broadcasts it by itself, without a job to measure it first.
+    """
+    planned = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df if planned <= limit else broadcast_if_small(df)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
