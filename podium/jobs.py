@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium import presets
-from podium.operators import distributions, profile
-from podium.plans import checks, estimates, etl, feed_reports, pipeline, questions, reports
+from podium.operators import distributions, profile, relational
+from podium.plans import checks, estimates, etl, feed_reports, people, pipeline, questions, reports
 from podium.sources import feed
 from podium.streaming import feed_tables, incremental, ingest, windows
 from podium.session import materialize, new_run_dir, spread
@@ -434,6 +434,39 @@ def athlete_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/output")
 
 
+def feed_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of Height, Weight or Medal that the feed made to an entry it had delivered before."""
+    return feed_tables.correction_log(ingest.ingested_entries(spark, _ingested_store(spark, data_dir)))
+
+
+def feed_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed would do to the athlete entries, for review before the merge."""
+    latest = ingest.current_entries(spark, _ingested_store(spark, data_dir))
+    return feed_tables.merge_preview(_athletes(spark, data_dir), latest)
+
+
+def current_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The medal standings of every Games with the feed's entries and corrections applied."""
+    return reports.medal_standings(merge_feed_into_athletes(spark, data_dir))
+
+
+# People ----------------------------------------------------------------------
+
+def resolve_athlete_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One person id for athletes registered under several ids."""
+    return people.resolve_athlete_ids(_athletes(spark, data_dir))
+
+
+def fill_from_own_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw entries with missing measures taken from the same athlete's nearest entry."""
+    return people.fill_from_own_entries(_athletes(spark, data_dir))
+
+
+def sort_entries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned entries with their position in ascending order of year."""
+    return relational.numbered(_clean(spark, data_dir), "Year")
+
+
 # Estimates and models --------------------------------------------------------
 
 def approx_distinct_athletes_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:

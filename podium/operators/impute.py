@@ -121,14 +121,3 @@ def impute_hierarchical_mean(df: DataFrame, cols: Sequence[str], levels: Sequenc
     stats = measure_stats(df, keys, cols)
     fills = level_fills(stats, cols, levels, eligible)
     return apply_fills(df, fills, keys, cols, missing_as_null)
-
-
-def impute_group_mean(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
-                      eligible: Column | None = None, missing_as_null: bool = True) -> DataFrame:
-    """Fill ``cols`` with the rounded mean of the row's group; empty groups stay missing."""
-    return impute_hierarchical_mean(df, cols, [list(keys)], eligible, missing_as_null)
-
-
-def impute_global_mean(df: DataFrame, cols: Sequence[str], missing_as_null: bool = True) -> DataFrame:
-    """Fill ``cols`` with the rounded mean of the whole column."""
-    return impute_hierarchical_mean(df, cols, [[]], F.lit(True), missing_as_null)

@@ -1,7 +1,6 @@
-"""Projections, filters, joins, set operations, sorts and deduplication.
+"""Renaming, appending, ranking, numbering and deduplication of rows.
 
-pandas semantics that differ from SQL are made explicit: ``!=`` keeps null
-rows, sorts put nulls last, and "first" always needs an explicit order.
+Sorts put nulls last, and "first" always needs an explicit order.
 """
 
 from __future__ import annotations
@@ -11,18 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in that order."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove the named columns; an unknown name is an error."""
-    unknown = [c for c in cols if c not in df.columns]
-    if unknown:
-        raise KeyError(f"columns not found: {unknown}")
-    return df.drop(*cols)
+from podium.session import stored
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -30,38 +18,6 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose column equals ``value``."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_not_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose column differs from ``value``; null rows are kept."""
-    return df.where(~F.col(col).eqNullSafe(F.lit(value)))
-
-
-def filter_missing(df: DataFrame, col: str, missing: bool = True) -> DataFrame:
-    """Rows where the column is null (or present, with ``missing=False``)."""
-    return df.where(F.col(col).isNull() if missing else F.col(col).isNotNull())
-
-
-def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no null in any (or the listed) column."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left equi-join on named keys; the left column order is kept, then the new right columns."""
-    extra = [c for c in right.columns if c not in keys]
-    return left.join(right, list(keys), "left").select(*left.columns, *extra)
-
-
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join on named keys with the left column order kept."""
-    extra = [c for c in right.columns if c not in keys]
-    return left.join(right, list(keys), "inner").select(*left.columns, *extra)
-
-
 def union_by_name(first: DataFrame, second: DataFrame, source_col: str | None = None) -> DataFrame:
     """Append ``second`` to ``first`` by column name, duplicates kept.
 
@@ -74,28 +30,6 @@ def union_by_name(first: DataFrame, second: DataFrame, source_col: str | None =
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def key_difference(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct keys of ``df`` that ``other`` lacks (null keys match null keys)."""
-    a = df.select(*keys).distinct().alias("a")
-    b = other.select(*keys).distinct().alias("b")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    return a.join(b, cond, "left_anti")
-
-
-def _order(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.asc_nulls_last(c) if isinstance(c, str) else c for c in cols]
-
-
-def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """Ascending sort with nulls last; Column arguments are used as given."""
-    return df.orderBy(*_order(by))
-
-
-def head(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
-    """The first ``n`` rows by an explicit order."""
-    return df.orderBy(*_order(order_by)).limit(n)
-
-
 def top_k(df: DataFrame, value: str, key: str, k: int, rank_col: str = "rank") -> DataFrame:
     """The ``k`` rows with the largest ``value``; ties go to the smaller ``key``.
 
@@ -124,3 +58,23 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     row = F.struct(*[F.col(c) for c in others])
     picked = df.groupBy(*keys).agg(F.min_by(row, ordering).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
+def numbered(df: DataFrame, by: str, position: str = "position", rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df`` with ``position`` 1 to n in ascending order of ``by``, nulls last; equal values in any order.
+
+    The rows of each value are split into parts of bounded size, the parts'
+    sizes give every part its first position, and rows are numbered inside
+    their part, so no task sorts the whole table.
+    """
+    rows = stored(df, "numbered")
+    parts = max(1, -(-rows.count() // rows_per_task))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    sizes = rows.groupBy(by, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(F.asc_nulls_last(by), "_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col(by).alias("_by"), F.col("_part").alias("_p"),
+                          F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(by, "_part").orderBy(*df.columns))
+    placed = rows.withColumn("_nth", inside).join(
+        starts, F.col(by).eqNullSafe(F.col("_by")) & (F.col("_part") == F.col("_p")))
+    return placed.select(*df.columns, (F.col("_start") + F.col("_nth")).alias(position))

@@ -20,11 +20,6 @@ def fill_constant(df: DataFrame, col: str, value) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
 
 
-def sentinel_to_null(df: DataFrame, col: str, sentinel: str) -> DataFrame:
-    """The text ``sentinel`` in ``col`` becomes a real null."""
-    return df.withColumn(col, F.nullif(F.col(col), F.lit(sentinel)))
-
-
 def unique_lookup(lookup: DataFrame, key: str, value: str) -> DataFrame:
     """A (key, value) lookup with one row per key.
 

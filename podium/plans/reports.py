@@ -243,3 +243,17 @@ def medal_rate_by_age_band(athletes: DataFrame, band_years: int = 5) -> DataFram
     counts = rows.groupBy("Sex", "age_band").agg(F.count(F.lit(1)).alias("entries"),
                                                  F.count_if("_won").alias("medal_rows"))
     return counts.withColumn("medal_rate", F.col("medal_rows") / F.col("entries"))
+
+
+def medal_standings(entries: DataFrame) -> DataFrame:
+    """Medals and rank of every code at every Games, each event's medal of a colour counted once.
+
+    A team medal has one row per member, so (Games, code, event, colour) is made
+    distinct first; codes with equal medals share a rank.
+    """
+    won = (entries.where(F.col("Medal").isin(*presets.MEDALS)).select("Games", "NOC", "Event", "Medal")
+           .dropna().distinct().groupBy("Games", "NOC").agg(
+               *[F.count_if(F.col("Medal") == m).alias(m.lower()) for m in presets.MEDALS]))
+    order = Window.partitionBy("Games").orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
+    return won.select("Games", F.rank().over(order).alias("rank"), "NOC", "gold", "silver", "bronze",
+                      (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"))

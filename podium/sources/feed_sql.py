@@ -112,3 +112,40 @@ merged AS (
 )"""
 
 MERGE_FEED_INTO_ATHLETES_SQL = "WITH " + MERGED_CTE.strip() + "\nSELECT * FROM merged"
+
+FEED_CORRECTION_LOG_SQL = "WITH " + PARSED_CTE.strip() + """,
+versions AS (
+  SELECT *, row_number() OVER w AS nth, lag(Height) OVER w AS old_height, lag(Weight) OVER w AS old_weight,
+         lag(Medal) OVER w AS old_medal
+  FROM kept WINDOW w AS (PARTITION BY ID, Games, Event ORDER BY emitted_at, arrived_at, feed_id)
+)
+SELECT ID, Games, Event,
+       row_number() OVER (PARTITION BY ID, Games, Event ORDER BY emitted_at, arrived_at, feed_id) AS change_no,
+       feed_id, emitted_at, old_height, Height, old_weight, Weight, old_medal, Medal
+FROM versions
+WHERE nth > 1 AND (Height IS DISTINCT FROM old_height OR Weight IS DISTINCT FROM old_weight
+                   OR Medal IS DISTINCT FROM old_medal)"""
+
+FEED_MERGE_PREVIEW_SQL = "WITH " + PARSED_CTE.strip() + _LATEST + """,
+compared AS (
+  SELECT l.ID, l.Games, l.Event, count(a.feed_side) AS copies, list_filter([""" + ", ".join(
+    f"CASE WHEN bool_or(a.feed_side IS NOT NULL AND a.{c} IS DISTINCT FROM l.{c}) THEN '{c}' END"
+    for c in _NAMES if c not in ("ID", "Games", "Event")) + """], lambda c: c IS NOT NULL) AS changed_columns
+  FROM latest l LEFT JOIN (SELECT *, 1 AS feed_side FROM athlete_events) a
+    ON a.ID = l.ID AND a.Games IS NOT DISTINCT FROM l.Games AND a.Event IS NOT DISTINCT FROM l.Event
+  GROUP BY l.ID, l.Games, l.Event
+)
+SELECT ID, Games, Event, CASE WHEN copies = 0 THEN 'insert' WHEN copies = 1 AND len(changed_columns) = 0 THEN 'unchanged'
+                              ELSE 'update' END AS action, copies, changed_columns::VARCHAR
+FROM compared"""
+
+CURRENT_MEDAL_STANDINGS_SQL = "WITH " + MERGED_CTE.strip() + """,
+won AS (
+  SELECT Games, NOC, count(DISTINCT Event) FILTER (WHERE Medal = 'Gold') AS gold,
+         count(DISTINCT Event) FILTER (WHERE Medal = 'Silver') AS silver,
+         count(DISTINCT Event) FILTER (WHERE Medal = 'Bronze') AS bronze
+  FROM merged WHERE Games IS NOT NULL AND NOC IS NOT NULL GROUP BY Games, NOC
+)
+SELECT Games, rank() OVER (PARTITION BY Games ORDER BY gold DESC, silver DESC, bronze DESC) AS rank, NOC,
+       gold, silver, bronze, gold + silver + bronze AS total
+FROM won WHERE gold + silver + bronze > 0"""

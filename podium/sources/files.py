@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,31 +50,40 @@ _CSV_READ = {
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
-             na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
+             na_tokens: Iterable[str] = NA_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header into ``schema``, matching columns by name.
 
-    The files may hold the columns in any order, and others besides; a missing
-    column is an error. The NA tokens become null. Whole numbers may be written
-    as decimals (``2016.0``), as tools do whose integer columns have gaps. Any
-    other value that does not fit its column stops the read and is named. Line
-    ends may be LF, CRLF or CR alone, and a byte-order mark is dropped.
+    Every file may hold the columns in its own order, and others besides; a
+    missing column is an error, and so is a record with too few or too many
+    fields. The NA tokens become null. Whole numbers may be written as decimals
+    (``2016.0``), as tools do whose integer columns have gaps. Any other value
+    that does not fit its column stops the read and is named. Line ends may be
+    LF, CRLF or CR alone, and a byte-order mark is dropped.
+
+    Texts may hold line breaks, for which a file is read by one task. Where none
+    do, ``multi_line=False`` lets Spark split large files.
     """
-    raw = spark.read.options(**_CSV_READ).options(multiLine="false", enforceSchema="false").csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {raw.columns}")
-    tokens = list(na_tokens)
-    cols: list[Column] = []
-    for f in schema.fields:
-        text = F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`"))
-        value = text
-        if isinstance(f.dataType, T.IntegralType):
-            value = F.regexp_replace(text, r"\.0+$", "")
-        if not isinstance(f.dataType, T.StringType):
-            wrong = F.raise_error(F.concat(F.lit(f"{f.name} is not a {f.dataType.simpleString()}: "), text))
-            value = F.coalesce(value.try_cast(f.dataType), F.when(text.isNotNull(), wrong.cast(f.dataType)))
-        cols.append(value.alias(f.name))
-    return raw.select(*cols)
+    reader = spark.read.options(**_CSV_READ).option("multiLine", multi_line)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():  # a look at each file's first line
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = []
+    for header, same in by_header.items():
+        if missing := [f.name for f in schema.fields if f.name not in header]:
+            raise ValueError(f"{same[0]} lacks the columns {missing}; it has {list(header)}")
+        parts.append(reader.csv(same).select(*[_typed(f, list(na_tokens)) for f in schema.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _typed(field: T.StructField, na_tokens: list[str]) -> Column:
+    """The text column of that name as the field's type."""
+    text = F.when(~F.col(f"`{field.name}`").isin(na_tokens), F.col(f"`{field.name}`"))
+    if isinstance(field.dataType, T.StringType):
+        return text.alias(field.name)
+    number = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, T.IntegralType) else text
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text))
+    return F.coalesce(number.try_cast(field.dataType),
+                      F.when(text.isNotNull(), wrong.cast(field.dataType))).alias(field.name)
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -24,8 +24,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` from ``path`` (Parquet) with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
-
-
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables of one folder, in the order named."""
-    return [read_table(spark, data_dir, n) for n in names]
