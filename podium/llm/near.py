@@ -1,10 +1,10 @@
 """Near-duplicate documents: groups linked by the Jaccard similarity of their word n-grams.
 
 A text's set holds the hashes of its distinct n-grams. Equal sets are one node.
-Similar sets differ in few elements, so when the range of hashes is cut into
-more slices than that, some slice holds the same elements in both. Nodes that
-share such a slice are gathered, and inside each gathering an exact
-T-occurrence search over inverted lists finds who is similar enough.
+Similar sets differ in few elements, so when both are dealt into small slices by
+hash, some slices hold the same elements. Nodes that share such a slice are
+gathered, and inside each gathering an exact T-occurrence search over inverted
+lists finds who is similar enough.
 
 Gatherings hold little but near duplicates. One too large for a task is split
 into blocks that all get the same few hubs. What no hub reaches is then searched
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm import sketch
-from podium.llm.components import components
 from podium.llm.overlap import SetIndex
-from podium.llm.stages import stored
 from podium.llm.windows import WORD, mixed, window_hashes, word_hashes
+from podium.operators.components import components
+from podium.session import stored
 
 PERCENT = 85
 SHINGLE_WORDS = 4
@@ -34,9 +34,14 @@ SHINGLE_WORDS = 4
 BLOCK_SETS = 2_000
 HUBS = 8
 GROUP_ROWS = 1_000_000
-# Sets up to this size differ in at most one element from similar ones and are
-# compared by leaving one out; see ``slice_keys``.
-SMALL_SET = 12
+# Sets of these sizes differ from similar ones in one element at most. Smaller
+# ones are similar to equal sets alone.
+SMALL_SETS = range(6, 13)
+# Elements in a slice on average and at least, and slices of a set at least: it
+# is dealt out again and again until it has so many.
+SLICE_ELEMENTS = 6
+LEAST_ELEMENTS = 3
+SLICES = 100
 
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -50,34 +55,49 @@ def set_key(elements: np.ndarray) -> int:
     return int(mixed(np.array([mixed(elements).sum(dtype=np.uint64) + np.uint64(len(elements))])).view(np.int64)[0])
 
 
+def packed(elements: np.ndarray) -> bytes:
+    """The lowest 48 bits of each element, plenty to tell the elements of two sets apart."""
+    return elements.view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The elements of ``packed``."""
+    return np.pad(np.frombuffer(data, np.uint16).reshape(-1, 3), ((0, 0), (0, 1))).view(np.uint64).ravel()
+
+
 def _levels(size: int, percent: int) -> set[int]:
-    """How many slices a set of ``size``, and any similar one, is cut into: about a third of its elements."""
-    slices = lambda n: 1 << max(4, math.ceil(math.log2(0.3 * n)))
+    """Into how many slices, a power of two, a set of ``size`` and any similar one may be dealt."""
+    slices = lambda n: 1 << max(1, round(math.log2(n / SLICE_ELEMENTS)))
     return {slices(-(-percent * size // 100)), slices(100 * size // percent)}
 
 
 def slice_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of which two similar sets have one in common, and other sets rarely do.
+    """Hashes of which two similar sets have some in common, and other sets hardly ever.
 
-    A set of n differs from one at least 80 percent similar in 0.23 * n elements at
-    most, which leaves some of its slices, three for ten elements, alike. (Sets
-    of 13 could fill too few slices by chance, once in 10 ** 9.)
+    Sets in ``SMALL_SETS`` have a key for all elements and for all but each one.
+    For larger sets, the elements in each slice make a key. Sets at the threshold
+    of 85 percent differ in less than 0.18 elements for each one they have, which
+    leaves more than a fifth of at least ``SLICES`` slices alike. That none is
+    would happen once in 10 ** 9 such pairs, and far less often for closer ones.
     """
-    keys, sums = [], np.concatenate([[np.uint64(0)], np.cumsum(mixed(elements))])
-    if 0 < len(elements) <= SMALL_SET:
-        keys.append(np.append(sums[-1] - mixed(elements), sums[-1]))
-    if len(elements) >= SMALL_SET:
-        for slices in _levels(len(elements), percent):
-            edges = np.arange(1, slices, dtype=np.uint64) * np.uint64((1 << 64) // slices)
-            cuts = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
-            filled = cuts[1:] > cuts[:-1]
-            keys.append((sums[cuts[1:]] - sums[cuts[:-1]])[filled] + np.uint64(slices))
+    n, keys = len(elements), []
+    if n in SMALL_SETS:
+        own = mixed(elements)
+        keys.append(np.append(own.sum(dtype=np.uint64) - own, own.sum(dtype=np.uint64)))
+    if n >= SMALL_SETS[-1]:
+        for slices in _levels(n, percent):
+            deals = -(-SLICES // slices)
+            own = mixed(elements + np.arange(1, deals + 1, dtype=np.uint64)[:, None])
+            at = (own >> np.uint64(65 - slices.bit_length())).astype(np.int64) + slices * np.arange(deals)[:, None]
+            sums = np.zeros(deals * slices, np.uint64)
+            np.add.at(sums, at.ravel(), own.ravel())
+            keys.append(sums[np.bincount(at.ravel(), minlength=len(sums)) >= LEAST_ELEMENTS])
     return mixed(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
 def _described(docs: DataFrame, id_col: str, text_col: str, percent: int, size: int) -> DataFrame:
-    """Each row's id, set size and key; with the keys that may be shared and the set where there are any."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))
+    """Each row's id, set size and node; where keys may be shared, these, once per node and batch; and the text's hash."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("hash"))
 
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
         found = [slice_keys(shingles(text.as_py(), size), percent) for text in batch.column(0)]
@@ -91,18 +111,45 @@ def _described(docs: DataFrame, id_col: str, text_col: str, percent: int, size:
             rows, seen = [], set()
             for text in batch.column(1):
                 elements = shingles(text.as_py(), size)
-                node, keys = set_key(elements), slice_keys(elements, percent)
-                keys = keys[shared.value(keys)]
-                sent = len(keys) > 0 and node not in seen  # copies within a batch send one set
-                seen.add(node)
-                rows.append((len(elements), node, keys.view(np.int64) if sent else None, elements.tobytes() if sent else None))
-            sizes, nodes, keys, sets = zip(*rows) if rows else ((), (), (), ())
+                node, keys = set_key(elements), None
+                if node not in seen:
+                    keys = slice_keys(elements, percent)
+                    keys = keys[shared.value(keys)].view(np.int64)
+                    seen.add(node)
+                rows.append((len(elements), node, keys if keys is not None and len(keys) else None))
+            sizes, nodes, keys = zip(*rows) if rows else ((),) * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())], ["id", "size", "node", "keys", "elements"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["id", "hash", "size", "node", "keys"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return stored(texts.mapInArrow(run, f"id {kind}, size long, node long, keys array<long>, elements binary"), "sets")
+    described = stored(texts.mapInArrow(run, f"id {kind}, hash long, size long, node long, keys array<long>"), "described")
+    shared.destroy()
+    return described
+
+
+def _sets(docs: DataFrame, members: DataFrame, text_col: str, size: int) -> DataFrame:
+    """``hash`` and the packed set of every text that is a member of a gathering.
+
+    A sketch of the members' hashes tells the texts apart in the scan, so only
+    their sets are made and moved.
+    """
+    twice = members.select("hash", F.explode(F.array(F.lit(0), F.lit(1))))
+    wanted, _ = sketch.count_hashes(twice, lambda b: mixed(b.column(0).to_numpy().view(np.uint64)), ["hash"])
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            first = first[shared.value(mixed(hashes.view(np.uint64)))]
+            sets = [packed(shingles(batch.column(1)[i].as_py(), size)) for i in first.tolist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first)), pa.array(sets, pa.binary())],
+                                             ["hash", "elements"])
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("_text"))
+    sets = stored(texts.mapInArrow(run, "hash long, elements binary"), "sets")
+    shared.destroy()
+    return sets.dropDuplicates(["hash"])
 
 
 def _gathered(described: DataFrame) -> DataFrame:
@@ -119,20 +166,27 @@ def _gathered(described: DataFrame) -> DataFrame:
                       .applyInPandas(star, "a long, b long"))
 
 
-def _search(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between similar sets of each block; rows with ``asked`` set are searched among all others."""
+def _search(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of each block.
+
+    ``placed`` says which block of which gathering (root) gets which node's set.
+    Sets with ``asked`` are searched among all others of their block;
+    without any, all are.
+    """
     def run(part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, block in part.groupby(["root", "block"]):
             block = block.sort_values("asked").drop_duplicates("node", keep="last")
             nodes, asked = block["node"].to_numpy(), np.flatnonzero(block["asked"])
-            index = SetIndex([np.frombuffer(e, np.uint64) for e in block["elements"]], percent)
+            index = SetIndex([unpacked(e) for e in block["elements"]], percent)
             found += [(nodes[a], nodes[b]) for a, b in index.links(asked.tolist() if len(asked) else None)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    tasks = max(1, -(-members.count() // BLOCK_SETS))
-    return (members.withColumn("task", F.pmod(F.xxhash64("root", "block"), F.lit(tasks)))
-            .groupBy("task").applyInPandas(run, "a long, b long"))
+    placed = stored(placed, "placed")
+    tasks = max(1, -(-placed.count() // BLOCK_SETS))
+    return stored(sets.join(placed, "hash").drop("hash")
+                  .withColumn("task", F.pmod(F.xxhash64("root", "block"), F.lit(tasks)))
+                  .groupBy("task").applyInPandas(run, "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
@@ -145,32 +199,32 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     described = _described(docs, id_col, text_col, percent, shingle_words)
     gathered = stored(_gathered(described), "gathered")
-    sets = described.where("elements is not null").groupBy("node").agg(F.first("elements").alias("elements"))
+    texts = described.where("keys is not null").groupBy("node").agg(F.min("hash").alias("hash"))
     blocks = gathered.groupBy("root").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).cast("int").alias("blocks"))
-    members = stored(gathered.join(blocks, "root").join(sets, "node"), "members")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    no = F.lit(False).alias("asked")
-    placed = members.select("root", "node", block.alias("block"), no, "elements")
+    members = stored(gathered.join(blocks, "root").join(texts, "node").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "members")
+    sets = _sets(docs, members, text_col, shingle_words)
+    in_block = members.select("root", "block", "node", "hash", F.lit(False).alias("asked"))
 
     # Hubs are the members with the smallest hashes: every block gets the same.
     large = members.where("blocks > 1")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     hubs = (large.groupBy("root", "blocks", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(HUBS)).alias("nth"))
-            .agg(F.min_by(F.struct("node", "elements"), F.xxhash64("node")).alias("hub"))
-            .select("root", "hub.node", every_block, no, "hub.elements"))
-    links = stored(_search(placed.unionByName(hubs), percent), "links")
+            .agg(F.min_by(F.struct("node", "hash"), F.xxhash64("node")).alias("hub"))
+            .select("root", every_block, "hub.node", "hub.hash", F.lit(False).alias("asked")))
+    links = _search(sets, in_block.unionByName(hubs), percent)
 
     if not large.isEmpty():
         # The largest component so far of a split gathering is settled within
         # its blocks. All others are few, and are searched in every block.
-        labels = large.select("root", "node", "blocks", "elements").join(
-            components(links).withColumnRenamed("root", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        labels = (large.join(components(links).withColumnRenamed("root", "label"), "node", "left")
+                  .withColumn("label", F.coalesce("label", "node")))
         sizes = labels.groupBy("root", "label").count()
         largest = sizes.groupBy("root").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
         left = (labels.join(largest, "root").where("label != largest")
-                .select("root", "node", every_block, F.lit(True).alias("asked"), "elements"))
-        again = placed.join(left.select("root", "block").distinct(), ["root", "block"], "left_semi")
-        links = links.unionByName(_search(stored(again.unionByName(left), "rest"), percent))
+                .select("root", every_block, "node", "hash", F.lit(True).alias("asked")))
+        again = in_block.join(left.select("root", "block").distinct(), ["root", "block"], "left_semi")
+        links = links.unionByName(_search(sets, again.unionByName(left), percent))
 
     roots = components(links)
     rows = described.select("id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from podium.llm import sketch
 from podium.llm.windows import WORD, window_hashes, word_hashes
+from podium.session import stored
 
 WINDOW_WORDS = 35
 # Rows of candidate windows that one task groups.
@@ -138,7 +139,9 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
                                           "known boolean, windows binary")
              .groupBy("group").applyInPandas(group, "key_1 long, key_2 long, start int, n int"))
     span = F.array("start", F.col("start") + F.col("n") + F.lit(window_words - 1))
-    return spans.distinct().groupBy(*_KEY).agg(F.flatten(F.collect_list(span)).alias("spans"))
+    found = stored(spans.distinct().groupBy(*_KEY).agg(F.flatten(F.collect_list(span)).alias("spans")), "spans")
+    shared.destroy()
+    return found
 
 
 def cut(text: str | None, spans: np.ndarray | None) -> tuple[int, int, str | None]:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 # Two rows of counters. Only "twice or more" is kept of a merged counter, one
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 # through that occur once; it never hides one that occurs twice.
 ROWS = 2
 ROW_BITS = 27
-SLICE_BITS = 21
+SLICE_BITS = 19
 _SLICES = 1 << (ROW_BITS - SLICE_BITS)
 
 
@@ -45,8 +46,8 @@ def count_hashes(rows: DataFrame, hashes_of, columns: list[str]) -> tuple[Repeat
     """Sketch the hashes that ``hashes_of`` (a function of an Arrow batch) gives for all rows, and count them.
 
     Each partition sketches its own hashes. A partition's sketch is mostly
-    zeros, so it is sent as the list of its filled counters, cut into slices
-    that are added up side by side.
+    zeros, so it is sent as the compressed gaps between its filled counters,
+    cut into slices that are added up side by side, one partition at a time.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [hashes_of(batch) for batch in batches]
@@ -56,21 +57,24 @@ def count_hashes(rows: DataFrame, hashes_of, columns: list[str]) -> tuple[Repeat
             if len(cells) > 2:  # a counter is never needed beyond two
                 cells = cells[np.concatenate([[True, True], cells[2:] != cells[:-2]])]
             ends = np.searchsorted(cells, np.arange(_SLICES + 1, dtype=np.uint64) << np.uint64(SLICE_BITS))
-            parts = [cells[a:b] & np.uint32((1 << SLICE_BITS) - 1) for a, b in zip(ends, ends[1:])]
+            compress = zstandard.ZstdCompressor(level=1).compress
+            parts = [np.diff(cells[a:b] & np.uint32((1 << SLICE_BITS) - 1), prepend=np.uint32(0)) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row * _SLICES, (row + 1) * _SLICES), pa.int32()), pa.array([p.tobytes() for p in parts]),
+                [pa.array(range(row * _SLICES, (row + 1) * _SLICES), pa.int32()), pa.array([compress(p.tobytes()) for p in parts]),
                  pa.array([len(hashes) if row == k == 0 else 0 for k in range(_SLICES)], pa.int64())],
                 ["slice", "cells", "n"])
 
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(1 << SLICE_BITS, np.uint8)
-        for cells in part["cells"]:
-            cells = np.frombuffer(cells, np.uint32)
-            again = cells[1:][cells[1:] == cells[:-1]]
-            counts[cells] = np.minimum(counts[cells] + 1, 2)
-            counts[again] = 2
+    def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, n = np.zeros(1 << SLICE_BITS, np.uint8), 0
+        decompress = zstandard.ZstdDecompressor().decompress
+        for part in parts:
+            for gaps in part["cells"]:
+                cells = np.cumsum(np.frombuffer(decompress(gaps), np.uint32))
+                counts[cells] = np.minimum(counts[cells] + 1, 2)
+                counts[cells[1:][cells[1:] == cells[:-1]]] = 2
+            n += part["n"].sum()
         bits = np.packbits(counts > 1, bitorder="little").tobytes()
-        return pd.DataFrame({"slice": part["slice"].iloc[:1], "bits": [bits], "n": [part["n"].sum()]})
+        yield pd.DataFrame({"slice": part["slice"].iloc[:1], "bits": [bits], "n": [n]})
 
     merged = (rows.select(*columns).mapInArrow(sketch, "slice int, cells binary, n long")
               .groupBy("slice").applyInPandas(merge, "slice int, bits binary, n long").collect())

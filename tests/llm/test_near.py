@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from podium.llm import near, overlap
-from podium.llm.components import components
+from podium.operators.components import components
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -84,7 +84,7 @@ def test_similar_sets_share_a_key():
             out = int(rng.integers(0, max(1, size * 15 // 100 + 1)))
             new = int(rng.integers(0, max(1, size * 17 // 100 + 1)))
             b = np.unique(np.concatenate([a[rng.permutation(size)[out:]], rng.integers(0, 2**64, new, np.uint64)]))
-            if 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
+            if not np.array_equal(a, b) and 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
                 assert len(np.intersect1d(near.slice_keys(a), near.slice_keys(b))), (size, out, new)
 
 
