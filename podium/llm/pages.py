@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Share of a page's running text that its container has to hold.
 ENOUGH = 0.9
+# Parts into which each host's pages are dealt, so that no host fills one task.
+HOST_PARTS = 32
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -144,5 +146,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def text_of(texts: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([main_text(text, path) for text, path in zip(texts, paths)], dtype=object)
 
-    return (rows.join(winners, "_host", "left").withColumn("text", text_of("_html", "_path"))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("_html"), F.lit(HOST_PARTS)).cast("int"))
+    winners = winners.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return (rows.join(winners, ["_host", "_part"], "left").withColumn("text", text_of("_html", "_path"))
             .select(id_col, url_col, "text", F.length("text").cast("long").alias("n_chars")))
