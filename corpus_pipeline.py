@@ -15,6 +15,10 @@ from podium.llm import near, packing, quality, repeats, secrets
 from podium.session import stored
 from podium.sources.tables import table_path
 
+# Texts are near duplicates if they share so many percent of their runs of so many words.
+NEAR_PERCENT = 80
+NEAR_WORDS = 5
+
 
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars set to the length of the changed text."""
@@ -28,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, and of repeated rows one."""
-    return near.keep_one_per_group(docs)
+    return near.keep_one_per_group(docs, percent=NEAR_PERCENT, shingle_words=NEAR_WORDS)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

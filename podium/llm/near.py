@@ -34,14 +34,13 @@ SHINGLE_WORDS = 4
 BLOCK_SETS = 2_000
 HUBS = 8
 GROUP_ROWS = 1_000_000
-# Sets of these sizes differ from similar ones in one element at most. Smaller
-# ones are similar to equal sets alone.
-SMALL_SETS = range(6, 13)
 # Elements in a slice on average and at least, and slices of a set at least: it
-# is dealt out again and again until it has so many.
+# is dealt out again and again until it has so many. Below 85 percent similar sets
+# have fewer slices alike, so more are needed.
 SLICE_ELEMENTS = 6
 LEAST_ELEMENTS = 3
 SLICES = 100
+SLICES_BELOW_85 = 150
 
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -65,6 +64,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.pad(np.frombuffer(data, np.uint16).reshape(-1, 3), ((0, 0), (0, 1))).view(np.uint64).ravel()
 
 
+def small_sets(percent: int) -> range:
+    """Sizes of sets that differ from similar ones in one element at most; smaller sets are similar to equal ones alone.
+
+    The last size is the first that may also differ in two.
+    """
+    apart = max(1, 100 - percent)
+    return range(-(-percent // apart), -(-2 * percent // apart) + 1)
+
+
 def _levels(size: int, percent: int) -> set[int]:
     """Into how many slices, a power of two, a set of ``size`` and any similar one may be dealt."""
     slices = lambda n: 1 << max(1, round(math.log2(n / SLICE_ELEMENTS)))
@@ -74,19 +82,21 @@ def _levels(size: int, percent: int) -> set[int]:
 def slice_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Hashes of which two similar sets have some in common, and other sets hardly ever.
 
-    Sets in ``SMALL_SETS`` have a key for all elements and for all but each one.
+    Sets in ``small_sets`` have a key for all elements and for all but each one.
     For larger sets, the elements in each slice make a key. Sets at the threshold
     of 85 percent differ in less than 0.18 elements for each one they have, which
-    leaves more than a fifth of at least ``SLICES`` slices alike. That none is
-    would happen once in 10 ** 9 such pairs, and far less often for closer ones.
+    leaves more than a fifth of at least ``SLICES`` slices alike; at 80 percent it
+    is more than an eighth of ``SLICES_BELOW_85``. That none is would happen about
+    once in 10 ** 9 such pairs, and far less often for closer ones.
     """
-    n, keys = len(elements), []
-    if n in SMALL_SETS:
+    n, keys, small = len(elements), [], small_sets(percent)
+    least = SLICES if percent >= 85 else SLICES_BELOW_85
+    if n in small:
         own = mixed(elements)
         keys.append(np.append(own.sum(dtype=np.uint64) - own, own.sum(dtype=np.uint64)))
-    if n >= SMALL_SETS[-1]:
+    if n >= small[-1]:
         for slices in _levels(n, percent):
-            deals = -(-SLICES // slices)
+            deals = -(-least // slices)
             own = mixed(elements + np.arange(1, deals + 1, dtype=np.uint64)[:, None])
             at = (own >> np.uint64(65 - slices.bit_length())).astype(np.int64) + slices * np.arange(deals)[:, None]
             sums = np.zeros(deals * slices, np.uint64)
@@ -234,14 +244,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"))
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
+                       shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The row of each near-duplicate group with the smallest id, with all its columns.
 
     Rows are told apart by id and text; of rows alike in both, one stays.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
-    groups = similar_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    groups = similar_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text",
+                            percent, shingle_words)
     first = groups.where("key = component_id").select("key").distinct()
     # Keys may hold a null id, which a join on the struct would not match.
     same = F.xxhash64("key").alias("hash")

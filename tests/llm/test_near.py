@@ -76,16 +76,17 @@ def test_one_row_of_each_group_stays(spark, odd_docs):
     assert ids == sorted([-1, 3, *(i for i in range(len(ODD_TEXTS)) if i != 6)])
 
 
-def test_similar_sets_share_a_key():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_key(percent):
     rng = np.random.default_rng(4)
     for size in [*range(1, 60), 100, 500, 3000]:
         for _ in range(20):
             a = np.unique(rng.integers(0, 2**64, size, np.uint64))
-            out = int(rng.integers(0, max(1, size * 15 // 100 + 1)))
-            new = int(rng.integers(0, max(1, size * 17 // 100 + 1)))
+            out = int(rng.integers(0, max(1, size * (100 - percent) // 100 + 1)))
+            new = int(rng.integers(0, max(1, size * (100 - percent) // percent + 1)))
             b = np.unique(np.concatenate([a[rng.permutation(size)[out:]], rng.integers(0, 2**64, new, np.uint64)]))
-            if not np.array_equal(a, b) and 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)):
-                assert len(np.intersect1d(near.slice_keys(a), near.slice_keys(b))), (size, out, new)
+            if not np.array_equal(a, b) and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                assert len(np.intersect1d(near.slice_keys(a, percent), near.slice_keys(b, percent))), (size, out, new)
 
 
 def test_search_finds_every_similar_set():

@@ -22,6 +22,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_root):
     assert docs.join(source, "doc_id", "left_anti").count() == 0
 
 
+def test_a_text_with_a_fifth_more_appended_is_a_near_duplicate(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 runs of five words; the next texts have 80 and 79 of them
+    rows = [(1, " ".join(words[:104])), (2, " ".join(words[:84])), (3, " ".join(words[20:103])), (4, "a b c d e f g h"),
+            (5, "a b c d e f g h i"), (6, "a b c d e f g i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {1, 3, 4, 6}
+
+
 def test_run_packs_what_is_left(spark, data_root):
     used = defaultdict(int)
     for r in corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).collect():
