@@ -6,9 +6,11 @@ hash, some slices hold the same elements. Nodes that share such a slice are
 gathered, and inside each gathering an exact T-occurrence search over inverted
 lists finds who is similar enough.
 
-Gatherings hold little but near duplicates. One too large for a task is split
-into blocks that all get the same few hubs. What no hub reaches is then searched
-in every block, so no link between blocks is lost.
+A gathering too large for a task is split into blocks that all get the same few
+hubs, which connect most of a large group of near duplicates. Links that are
+still missing lie between sets of different components. Similar sets share one
+of their first elements in any common order (prefix filter), so with rare
+elements first, only sets that share such an element are searched together.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ SHINGLE_WORDS = 4
 BLOCK_SETS = 2_000
 HUBS = 8
 GROUP_ROWS = 1_000_000
+# One set in so many tells which elements are common, from at most so many elements.
+SAMPLED = 64
+SAMPLED_ELEMENTS = 50_000_000
 # Elements in a slice on average and at least, and slices of a set at least: it
 # is dealt out again and again until it has so many. Below 85 percent similar sets
 # have fewer slices alike, so more are needed.
@@ -199,6 +204,70 @@ def _search(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
                   .groupBy("task").applyInPandas(run, "a long, b long"), "links")
 
 
+def first_elements(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The first elements of a set, rare ones before ``common`` ones, of which similar sets have one in common."""
+    return elements[np.lexsort((elements, common))][:len(elements) - -(-percent * len(elements) // 100) + 1]
+
+
+def _across(sets: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Where to search for links between components of split gatherings, as ``_search`` takes it.
+
+    ``large`` has the root, node, hash and label (component) of their members;
+    ``asked`` is true outside the gathering's largest component, where every
+    missing link has an end. Sets that share a first element are dealt into a
+    grid: each cell has some of the asked sets and some of all.
+    """
+    spark = sets.sparkSession
+    total = sets.agg(F.sum(F.length("elements") / 6)).first()[0] or 0
+    one_in = max(SAMPLED, math.ceil(total / SAMPLED_ELEMENTS))
+    sample = sets.where(F.pmod(F.xxhash64("hash", F.lit(2)), F.lit(one_in)) == 0)
+
+    def joined(arrays: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
+
+    common, _ = sketch.count_hashes(sample, lambda b: joined([mixed(unpacked(e.as_py())) for e in b.column(0)]), ["elements"])
+    shared = spark.sparkContext.broadcast(common)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [mixed(unpacked(e.as_py())) for e in batch.column(1)]
+            rows = [first_elements(row, shared.value(row), percent).view(np.int64) for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["hash", "firsts"])
+
+    wanted = large.select("hash").distinct()
+    found = stored(sets.join(wanted, "hash", "left_semi").select("hash", "elements")
+                   .mapInArrow(firsts, "hash long, firsts array<long>"), "firsts")
+    shared.destroy()
+    repeated, _ = sketch.count_hashes(
+        found, lambda b: joined([np.array(row.as_py(), np.int64).view(np.uint64) for row in b.column(0)]), ["firsts"])
+    again = spark.sparkContext.broadcast(repeated)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.array(row.as_py(), np.int64) for row in batch.column(1)]
+            rows = [row[again.value(row.view(np.uint64))] for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], ["hash", "firsts"])
+
+    members = stored(found.mapInArrow(kept, "hash long, firsts array<long>").join(large, "hash")
+                     .select("root", "node", "hash", "label", "asked", F.explode("firsts").alias("element")), "sharing")
+    again.destroy()
+    parts = lambda n: F.ceil(n / F.lit(BLOCK_SETS)).cast("int")
+    # Elements of the very same sets are searched once.
+    places = (members.groupBy("root", "element")
+              .agg(F.count("*").alias("n"), F.count_if("asked").alias("n_asked"), F.bit_xor(F.xxhash64("node")).alias("same"),
+                   F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low != high").groupBy("root", "n", "n_asked", "same").agg(F.min("element").alias("element"))
+              .select("root", "element", parts(F.col("n")).alias("columns"), parts(F.col("n_asked")).alias("rows")))
+    placed = members.join(places, ["root", "element"])
+    at = lambda parts: F.pmod(F.xxhash64("node", F.lit(3)), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    cell = [F.xxhash64("root", "element").alias("root"), (F.col("row") * F.col("columns") + F.col("column")).alias("block"),
+            "node", "hash"]
+    return (placed.withColumn("column", at("columns")).withColumn("row", every("rows")).select(*cell, F.lit(False).alias("asked"))
+            .unionByName(placed.where("asked").withColumn("row", at("rows")).withColumn("column", every("columns"))
+                         .select(*cell, F.lit(True).alias("asked"))))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``id_col``, n_shingles and component_id, the smallest id among all rows linked with a row, for every row.
@@ -225,16 +294,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _search(sets, in_block.unionByName(hubs), percent)
 
     if not large.isEmpty():
-        # The largest component so far of a split gathering is settled within
-        # its blocks. All others are few, and are searched in every block.
         labels = (large.join(components(links).withColumnRenamed("root", "label"), "node", "left")
                   .withColumn("label", F.coalesce("label", "node")))
         sizes = labels.groupBy("root", "label").count()
-        largest = sizes.groupBy("root").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-        left = (labels.join(largest, "root").where("label != largest")
-                .select("root", every_block, "node", "hash", F.lit(True).alias("asked")))
-        again = in_block.join(left.select("root", "block").distinct(), ["root", "block"], "left_semi")
-        links = links.unionByName(_search(sets, again.unionByName(left), percent))
+        largest = sizes.groupBy("root").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+        open_ones = stored(labels.join(largest.where("labels > 1"), "root")
+                           .select("root", "node", "hash", "label", (F.col("label") != F.col("largest")).alias("asked")), "open")
+        if not open_ones.isEmpty():
+            links = links.unionByName(_search(sets, _across(sets, open_ones, percent), percent))
 
     roots = components(links)
     rows = described.select("id", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

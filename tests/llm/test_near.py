@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from podium.llm import near, overlap
 from podium.operators.components import components
@@ -62,6 +63,23 @@ def test_groups(spark, texts, block, monkeypatch):
     assert {tuple(r) for r in near.similar_groups(docs).collect()} == plain(rows)
 
 
+def test_texts_of_one_template_are_not_all_searched_together(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 20)
+    monkeypatch.setattr(near, "SAMPLED", 4)
+    searched = []
+    search = near._search
+    monkeypatch.setattr(near, "_search", lambda sets, placed, percent: (
+        searched.append(placed.groupBy("root", "block").agg(F.countDistinct("node").alias("n")).agg(F.max("n"), F.sum("n")).first()),
+        search(sets, placed, percent))[1])
+    rng = random.Random(3)
+    template = " ".join(f"t{i}" for i in range(120))
+    rows = [(i, template + "".join(f" w{rng.randrange(10**9)}" for _ in range(60))) for i in range(400)]
+    rows += [(1000 + i, text + " end") for i, text in rows[:40]]
+    got = {tuple(r) for r in near.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain(rows)
+    assert len(searched) == 2 and searched[1][0] <= 2 * 20 and searched[1][1] < 3 * len(rows)
+
+
 def test_odd_tables(spark, odd_docs):
     got = near.similar_groups(odd_docs).collect()
     assert len(got) == odd_docs.count()
