@@ -8,7 +8,10 @@ inside it, the one with the smallest hash. Equal windows have equal anchors,
 and neighbouring windows mostly share one, so a count-min sketch of the anchors
 overestimates how often each window occurs at a tenth of the cost of counting
 windows. The second pass groups exactly the windows whose anchor may be
-repeated; no repeated window is ever left out.
+repeated; no repeated window is ever left out. Windows are grouped by anchor,
+but those of a very common anchor, such as a phrase shorter than a window that
+many texts hold, by their own hash: most of them differ, and one task could not
+hold them all.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,9 @@ from podium.session import stored
 WINDOW_WORDS = 35
 # Rows of candidate windows that one task groups.
 GROUP_ROWS = 200_000
+# One text in so many is sampled for common anchors: those it shows so many times.
+SAMPLED = 64
+COMMON = 16
 
 _KEY = ["key_1", "key_2"]
 
@@ -71,10 +78,19 @@ def _occurring_again(anchor: np.ndarray, window: np.ndarray) -> tuple[np.ndarray
     return again, first
 
 
-def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col: str = "text") -> DataFrame:
-    """Words to remove by text: key_1, key_2, and spans, a list of the first and last-plus-one word of each."""
-    texts = _keyed(docs, text_col).where(F.col("_text").isNotNull())
+def _common_anchors(texts: DataFrame, anchors_of) -> np.ndarray:
+    """Sorted hashes of the anchors that a sample of the texts shows ``COMMON`` times."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(anchors_of(batch).view(np.int64))], ["anchor"])
+
+    counts = (texts.where(F.pmod("key_1", F.lit(SAMPLED)) == 0).select("_text").mapInArrow(run, "anchor long")
+              .groupBy("anchor").count().where(F.col("count") >= COMMON))
+    return np.sort(np.array([row.anchor for row in counts.select("anchor").collect()], np.int64).view(np.uint64))
+
 
+def _candidates(texts: DataFrame, window_words: int) -> tuple[DataFrame, Broadcast]:
+    """Rows of windows that may be repeated, with the group in which equal windows meet, and the broadcast they need."""
     def anchors_of(batch: pa.RecordBatch) -> np.ndarray:
         found = []
         for text in batch.column(0):
@@ -83,7 +99,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
     repeated, n_anchors = sketch.count_hashes(texts, anchors_of, ["_text"])
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+    shared = texts.sparkSession.sparkContext.broadcast((repeated, _common_anchors(texts, anchors_of)))
     groups = max(1, -(-n_anchors // GROUP_ROWS))
     columns = ["group", *_KEY, "anchor", "start", "n", "known", "windows"]
 
@@ -94,12 +110,13 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
         sends such a window on once, so that no passage, however common, sends
         more than one row per batch.
         """
+        repeated, common = shared.value
         for batch in batches:
             parts = []
             for i, text in enumerate(batch.column(2)):
                 words = word_hashes(WORD.findall(text.as_py()))
                 _, anchor = anchors(words, window_words)
-                at = np.flatnonzero(shared.value(anchor))
+                at = np.flatnonzero(repeated(anchor))
                 if len(at):
                     parts.append((np.full(len(at), i), at, anchor[at], window_hashes(words, window_words, 1)[at]))
             if not parts:
@@ -110,9 +127,10 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
 
             def rows(chosen: np.ndarray, known: np.ndarray, send: bool) -> pa.RecordBatch:
                 d, a, c, w, k = doc[chosen], at[chosen], anchor[chosen], window[chosen], known[chosen]
-                cuts = _runs(d, c, k, at=a) if send else _runs(d, at=a)
+                by = np.where(np.isin(c, common), w, c) if send else keys[0][d].view(np.uint64)
+                cuts = _runs(d, c, k, by, at=a) if send else _runs(d, at=a)
                 begin, size = cuts[:-1], np.diff(cuts)
-                group = (c if send else keys[0][d].view(np.uint64))[begin] % np.uint64(groups)
+                group = by[begin] % np.uint64(groups)
                 windows = [w[x:x + n].tobytes() for x, n in zip(begin, size)] if send else [b""] * len(begin)
                 return pa.RecordBatch.from_arrays(
                     [pa.array(group.astype(np.int32)), *(pa.array(key[d[begin]]) for key in keys), pa.array(c[begin].view(np.int64)),
@@ -122,6 +140,12 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
             yield rows(again, again, send=False)
             yield rows(first, again, send=True)
 
+    return texts.mapInArrow(candidates, "group int, key_1 long, key_2 long, anchor long, start int, n int, "
+                                        "known boolean, windows binary"), shared
+
+
+def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col: str = "text") -> DataFrame:
+    """Words to remove by text: key_1, key_2, and spans, a list of the first and last-plus-one word of each."""
     def group(part: pd.DataFrame) -> pd.DataFrame:
         sent = part["windows"].str.len() > 0
         settled, part = part.loc[~sent, [*_KEY, "start", "n"]], part[sent]
@@ -135,9 +159,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
         found = part[_KEY].iloc[row[cuts[:-1]]]
         return pd.concat([settled, found.assign(start=at[cuts[:-1]], n=np.diff(cuts))]).drop_duplicates()
 
-    spans = (texts.mapInArrow(candidates, "group int, key_1 long, key_2 long, anchor long, start int, n int, "
-                                          "known boolean, windows binary")
-             .groupBy("group").applyInPandas(group, "key_1 long, key_2 long, start int, n int"))
+    candidates, shared = _candidates(_keyed(docs, text_col).where(F.col("_text").isNotNull()), window_words)
+    spans = candidates.groupBy("group").applyInPandas(group, "key_1 long, key_2 long, start int, n int")
     span = F.array("start", F.col("start") + F.col("n") + F.lit(window_words - 1))
     found = stored(spans.distinct().groupBy(*_KEY).agg(F.flatten(F.collect_list(span)).alias("spans")), "spans")
     shared.destroy()

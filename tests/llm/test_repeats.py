@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from podium.llm import repeats, sketch
 from tests.llm.conftest import ODD_TEXTS
@@ -44,6 +45,22 @@ def test_report(spark, texts, monkeypatch):
     assert [got[i] for i in range(len(texts))] == list(plain(texts))
 
 
+def test_a_common_short_phrase_does_not_fill_one_group(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", 200)
+    monkeypatch.setattr(repeats, "SAMPLED", 4)
+    rng = random.Random(8)
+    some = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    notice = some(30)  # shorter than a window
+    texts = [f"{some(20)} {notice} {some(20)}" for _ in range(600)]
+    texts += [f"{some(9)} {' '.join(t.split()[10:60])} {some(9)}" for t in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    rows, _ = repeats._candidates(repeats._keyed(docs, "text"), 35)
+    windows = [r.n for r in rows.where("windows != ''").groupBy("group").agg(F.sum("n").alias("n")).collect()]
+    assert max(windows) < sum(windows) / 10
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.removal_report(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(plain(texts))
+
+
 def test_rest_of_a_row_is_untouched(spark, texts):
     docs = spark.createDataFrame([(None, texts[0], 1), (1, texts[0], 2), (1, "alone \n here ", 3), (2, None, 4)],
                                  "doc_id int, text string, key_1 int")
