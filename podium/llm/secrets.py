@@ -5,7 +5,7 @@ secrets have no fixed form but look random: for every long string of key
 characters a window slides over it, and the Shannon entropy of the window is
 kept up to date from counts that change by one character in and one out. What
 is too random for its character class is a secret unless the allow-list names
-its form.
+its form. Of a path, every part that is long enough is judged by itself.
 """
 
 from __future__ import annotations
@@ -26,16 +26,25 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Least entropy, in bits per character, of a random-looking window by the
 # characters of the whole string; random text of 20 characters has about 3.3
-# bits over hex digits and 4.0 over letters and digits.
-MIN_ENTROPY = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.8)]
+# bits over hex digits, 3.8 over digits and letters of one case and 4.0 over all
+# letters and digits. A word with a number after it is less random than it looks.
+MIN_ENTROPY = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^([a-z]+|[A-Z]+)[0-9]+$", 3.7), (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.4),
+               (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.8)]
 # Forms that are no secrets: words and rulers without digits, numbers, UUIDs,
-# dates in names, paths, and lower-case names joined by hyphens or underscores.
+# dates in names, and lower-case names joined by hyphens or underscores.
 ALLOWED = [
     r"^[^0-9]*$", r"^[^A-Za-z]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^/|/.*/.*/", r"^([a-z]+|[0-9]+)([_-]+([a-z]+|[0-9]+))+$", r"(?i)example|xxxx|12345678",
+    r"^([a-z]+|[0-9]+)([_-]+([a-z]+|[0-9]+))+$", r"(?i)example|xxxx|12345678",
 ]
 
+# A path starts with a slash or has three, and one of its parts is a name; keys
+# in base64 have slashes too, but no names between them.
+SLASHES = r"^/|/.*/.*/"
+NAME_IN_PATH = r"(^|/)([a-z]{3,}|[A-Z][a-z]{2,}|[A-Z]{3,})[0-9]*([_-][A-Za-z0-9]+)*(/|$)"
+# Parts of a path that are words and numbers joined by hyphens or underscores.
+TITLE = r"^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([_-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*$"
+
 KINDS = ["assign", "access", "hex", "entropy"]
 _SPANS = "array<struct<start:int,kind:int,end:int,found:string>>"
 
@@ -94,6 +103,12 @@ def _highest_entropy(found: Column) -> Column:
 
 
 def _random(found: Column) -> Column:
+    """Whether a string, or a long part of it if it is a path, is too random for its characters."""
+    parts = F.filter(F.split(found, "/"), lambda part: (F.length(part) >= WINDOW) & ~part.rlike(TITLE))
+    return F.exists(F.when(found.rlike(SLASHES) & found.rlike(NAME_IN_PATH), parts).otherwise(F.array(found)), _too_random)
+
+
+def _too_random(found: Column) -> Column:
     """Whether a string is too random for its characters and of no allowed form."""
     allowed = F.lit(False)
     for form in ALLOWED:
