@@ -40,18 +40,75 @@ NOISE_WORDS = set(
     "ad ads advert advertisement advertising sponsor sponsored promo banner cookie cookies consent notice alert popup "
     "modal newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead "
     "comment comments respond disqus share sharing social related recommended widget toolbar login search".split())
+# Of these, the words that also name layouts, as in sidebar-left. The others name
+# content that may outgrow the article, so its length says nothing.
+LAYOUT_WORDS = set("sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead banner widget toolbar "
+                   "login search".split())
+# Class names about a layout, such as no-sidebar, and about the head of an article.
+_NO_NOISE = re.compile(r"^(?:has|no|with|without)[-_]|^(?:article|entry|post|story|content)[-_]+header$", re.I)
 # Tags that an opening tag of the same group closes.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, int, str]]:
-    """(containers, noise, characters in links, text) of each text block in page order.
+class Suspect:
+    """An element that its class, id or role calls noise.
+
+    ``content`` if a word names content, and ``whole`` if a word is a name by itself, as in class="sidebar".
+    """
+
+    def __init__(self, words: set[str], label: str):
+        self.content = not words <= LAYOUT_WORDS
+        self.whole = not words.isdisjoint(label.lower().split())
+
+
+def _noise_words(label: str, inside: bool) -> set[str]:
+    """The noise words of a class, id and role; ``inside`` an article a header is none."""
+    words = {word for name in label.split() if not _NO_NOISE.match(name) for word in re.split(r"[^a-z]+", name.lower())}
+    return (words & NOISE_WORDS) - ({"header"} if inside else set())
+
+
+def _cleared(found: list[tuple]) -> set[Suspect]:
+    """Suspects that hold the article: its element or, on a page without one, most of the running text."""
+    clean, total = 0, 0
+    held: dict[Suspect, int] = defaultdict(int)
+    articles: dict[object, int] = defaultdict(int)
+    around: dict[object, tuple[Suspect, ...]] = {}
+    for _, noise, suspects, article, links, text, _ in found:
+        if noise:
+            continue
+        running = max(0, len(text) - links)
+        clean += running * (not suspects)
+        if article:
+            # What is noise inside the article counts for none of it.
+            articles[article[0]] += running * (len(suspects) == len(article[1]))
+            around[article[0]] = article[1]
+        if not any(s.content for s in suspects):
+            total += running
+            for suspect in suspects:
+                held[suspect] += running
+    longest = max(articles, key=articles.get, default=None)
+    if longest is not None and articles[longest] and articles[longest] >= clean:
+        return set(around[longest])
+    return {suspect for suspect, n in held.items() if 2 * n > total and not (suspect.whole and clean)}
+
+
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], bool, int, str, bool]]:
+    """(containers, noise, characters in links, text, whether a title) of each text block in page order.
 
     ``containers`` holds the path of every container around the block, outermost first.
     """
+    found = list(_parsed(page))
+    cleared = _cleared(found) if any(suspects for _, _, suspects, *_ in found) else set()
+    return [(containers, noise or not cleared.issuperset(suspects), links, text, title)
+            for containers, noise, suspects, _, links, text, title in found]
+
+
+def _parsed(page: str | None) -> Iterator[tuple]:
+    """As ``blocks``, with the suspects around each block, and its article element with those around that, after noise."""
     page = page or ""
-    stack: list[tuple[str, bool, str | None]] = []  # tag, noise from here on, path if a container
+    # Tag, noise from here on, path if a container, suspects, article element
+    stack: list[tuple[str, bool, str | None, tuple[Suspect, ...], tuple | None]] = []
     parts: list[str] = []
     state = {"links": 0, "in_link": False}
 
@@ -60,7 +117,8 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, int, str]]
         links, state["links"] = state["links"], 0
         parts.clear()
         if text:
-            yield tuple(p for _, _, p in stack if p), bool(stack and stack[-1][1]), links, text
+            _, noise, _, suspects, article = stack[-1] if stack else ("", False, None, (), None)
+            yield tuple(p for _, _, p, *_ in stack if p), noise, suspects, article, links, text, any(t == "h1" for t, *_ in stack)
 
     at = 0
     for tag in _TAG.finditer(page):
@@ -78,7 +136,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, int, str]]
             continue
         yield from text_block()
         if tag[2]:
-            if any(t == name for t, _, _ in stack):
+            if any(t == name for t, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
             continue
@@ -88,25 +146,30 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, int, str]]
         if name in VOID:
             continue
         label = " ".join(a or b or c for a, b, c in _CLASS.findall(tag[4]))
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        noise = (bool(stack and stack[-1][1]) or name in NOISE_TAGS or (name == "header" and not inside)
-                 or (name not in ("html", "body", "main", "article")
-                     and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", label.lower()))))
+        inside = any(t in ("article", "main") for t, *_ in stack)
+        noise = bool(stack and stack[-1][1]) or name in NOISE_TAGS or (name == "header" and not inside)
+        suspects, article = stack[-1][3:] if stack else ((), None)
+        words = _noise_words(label, inside) if label and name not in ("html", "body") else set()
+        if name in ("main", "article"):
+            if not words:
+                article = (object(), suspects)
+        elif words:
+            suspects += (Suspect(words, label),)
         path = None
         if name in CONTAINERS:
-            above = next((p for _, _, p in reversed(stack) if p), "")
+            above = next((p for _, _, p, *_ in reversed(stack) if p), "")
             path = f"{above}/{name}" + "".join(f".{c}" for c in sorted(re.sub(r"\d+", "0", label).split()))
-        stack.append((name, noise, path))
+        stack.append((name, noise, path, suspects, article))
     if at < len(page):
         parts.append(page[at:])
     yield from text_block()
 
 
-def best_container(found: list[tuple[tuple[str, ...], bool, int, str]]) -> str:
+def best_container(found: list[tuple[tuple[str, ...], bool, int, str, bool]]) -> str:
     """Path of the smallest container with nearly all running text: text outside links and noise."""
     score: dict[str, int] = defaultdict(int)
     total = 0
-    for containers, noise, links, text in found:
+    for containers, noise, links, text, _ in found:
         if not noise:
             running = max(0, len(text) - links)
             total += running
@@ -118,8 +181,8 @@ def best_container(found: list[tuple[tuple[str, ...], bool, int, str]]) -> str:
 
 def main_text(page: str | None, host_path: str | None) -> str:
     """Text below ``host_path``, or below the page's own best container if it has no such text."""
-    found = list(blocks(page))
-    below = lambda path: " ".join(t for containers, noise, _, t in found
+    found = blocks(page)
+    below = lambda path: " ".join(t for containers, noise, _, t, _ in found
                                   if not noise and (path in containers or not path))
     return (below(host_path) if host_path else "") or below(best_container(found))
 
@@ -135,7 +198,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(list(blocks(page.as_py()))) for page in batch.column(1)]
+            paths = [best_container(blocks(page.as_py())) for page in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["_host", "_path"])
 
     votes = (rows.select("_host", "_html").mapInArrow(vote, "_host string, _path string")

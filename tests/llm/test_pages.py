@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from podium.llm import pages
 
 # Made up for the tests: one layout around an article, and the article's text.
@@ -22,6 +24,15 @@ def test_article_alone_is_kept():
     assert pages.main_text(LAYOUT % (1, 1, ARTICLE), None) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "no-sidebar", "layout sidebar-left", "page-search"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_wrappers_named_after_noise_keep_the_article(wrapper, article):
+    comments = "<div class=comments><article class=comment><p>" + "A long comment. " * 30 + "</p></article></div>"
+    page = (f"<body><div class='{wrapper}'><{article}><div class='article-header'><h1>Title</h1></div><p>{'Some text. ' * 9}</p>"
+            f"</{article}><div class=sidebar>Side</div>{comments}</div><div class=cookie-notice>{'Cookies! ' * 90}</div></body>")
+    assert pages.main_text(page, None) == "Title" + " Some text." * 9
+
+
 def test_pages_of_a_host_agree(spark):
     rows = [(i, f"https://a.example/{i}", LAYOUT % (i, i, ARTICLE), None) for i in range(6)]
     # Alone, this page would choose its long side story.
