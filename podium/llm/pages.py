@@ -1,7 +1,7 @@
 """Main text of web pages, with the pages of a host agreeing on where it stands.
 
 Every page scores its containers by the running text they hold and votes for
-the smallest one that holds nearly all of it. Containers are named by the path
+the smallest one that holds nearly all of it, with the title and lead around it. Containers are named by the path
 of their tags and classes, with numbers generalised, so pages built from one
 layout vote for one path. The path with most votes wins the host, and its pages
 are extracted again below it; a page without it uses its own best container.
@@ -166,8 +166,15 @@ def _parsed(page: str | None) -> Iterator[tuple]:
 
 
 def best_container(found: list[tuple[tuple[str, ...], bool, int, str, bool]]) -> str:
-    """Path of the smallest container with nearly all running text: text outside links and noise."""
+    """Path of the container with the whole article.
+
+    The smallest container with nearly all running text (text outside links and
+    noise) may be the body of an article alone. From there it goes up to the
+    article or main element around it, to the title before it, and on as long as
+    the next container has running text of its own, such as a lead.
+    """
     score: dict[str, int] = defaultdict(int)
+    own: dict[str, int] = defaultdict(int)
     total = 0
     for containers, noise, links, text, _ in found:
         if not noise:
@@ -175,8 +182,21 @@ def best_container(found: list[tuple[tuple[str, ...], bool, int, str, bool]]) ->
             total += running
             for path in set(containers):
                 score[path] += running
+            if containers:
+                own[containers[-1]] += running
     enough = [path for path, s in score.items() if s >= ENOUGH * total]
-    return max(enough, key=lambda path: (path.count("/"), path), default="")
+    best = max(enough, key=lambda path: (path.count("/"), path), default="")
+    if not best:
+        return best
+    first = next(i for i, block in enumerate(found) if not block[1] and best in block[0])
+    around = found[first][0][:found[first][0].index(best) + 1]
+    top = len(around) - 1
+    tags = [path.rsplit("/", 1)[1].split(".")[0] for path in around]
+    top = next((i for tag in ("article", "main") for i in range(top, -1, -1) if tags[i] == tag), top)
+    if not any(title and not noise and around[top] in containers for containers, noise, _, _, title in found):
+        before = next((block[0] for block in reversed(found[:first]) if block[4] and not block[1]), around)
+        top = min(top, max((i for i, path in enumerate(around) if path in before), default=top))
+    return around[min([top, *(i for i in range(top) if own[around[i]])])]
 
 
 def main_text(page: str | None, host_path: str | None) -> str:

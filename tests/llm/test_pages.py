@@ -33,6 +33,14 @@ def test_wrappers_named_after_noise_keep_the_article(wrapper, article):
     assert pages.main_text(page, None) == "Title" + " Some text." * 9
 
 
+@pytest.mark.parametrize("article", ["article", "div class=story"])
+@pytest.mark.parametrize("head", ["<h1>Title</h1><p>Lead</p>", "<div class=article-header><h1>Title</h1><p>Lead</p></div>"])
+def test_title_and_lead_before_the_body_stay(article, head):
+    page = (f"<body><div id=top>Site</div><div id=wrap><{article}>{head}<div class=body><p>{'Some text. ' * 30}</p></div>"
+            f"</{article.split()[0]}></div></body>")
+    assert pages.main_text(page, None) == "Title Lead" + " Some text." * 30
+
+
 def test_pages_of_a_host_agree(spark):
     rows = [(i, f"https://a.example/{i}", LAYOUT % (i, i, ARTICLE), None) for i in range(6)]
     # Alone, this page would choose its long side story.
