@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import encoding, licences, near, neighbours, packing, pages, planes, quality, repeats, secrets
+from podium.llm import (encoding, licences, near, neighbours, packing, pages, planes, quality, ranking, repeats, resampling,
+                        secrets)
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -74,3 +75,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn the more likely the more their words are like those of the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
