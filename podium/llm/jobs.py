@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.llm import (encoding, licences, near, neighbours, packing, pages, planes, quality, ranking, repeats, resampling,
-                        secrets)
+                        scoring, secrets)
 from podium.session import new_run_dir
 from podium.sources.tables import table_path
 
@@ -85,3 +85,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn the more likely the more their words are like those of the benchmark texts."""
     return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by a language model learnt from four fifths of them."""
+    return scoring.score_texts(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
