@@ -9,19 +9,21 @@ fresh folder of the shared checkpoint root (see ``podium.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium import presets
-from podium.operators import distributions, profile, relational
-from podium.plans import checks, estimates, etl, feed_reports, people, pipeline, questions, reports
+from podium.operators import dependencies, distributions, profile, relational, similar, spelling
+from podium.plans import careers, checks, estimates, etl, feed_reports, people, pipeline, questions, reports
 from podium.sources import feed
-from podium.streaming import feed_tables, incremental, ingest, windows
-from podium.session import materialize, new_run_dir, spread
+from podium.streaming import feed_tables, incremental, ingest, refresh, windows
+from podium.session import materialize, new_run_dir, spread, stored
 from podium.sources.tables import read_table, table_path
 
 CATEGORICAL = ["Sex", "Season", "Medal", "NOC", "Team"]
 FREQUENCY_COLUMNS = ["Medal", "Sex", "NOC", "Team"]
 MEASURES = list(presets.MEASURES)
 NUMERIC = list(presets.NUMERIC_COLUMNS)
+DEPENDENCY_COLUMNS = ["ID", "Name", "Sex", "Team", "NOC", "Games", "Year", "Season", "City", "Sport", "Event"]
 
 
 def _athletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +436,16 @@ def athlete_etl_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/output")
 
 
+def fill_values_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputation's fill values before and after the feed, whose merge rewrites only what changed."""
+    store = refresh.EnrichedStore(spark, f"{new_run_dir(spark, 'enriched')}/store", _regions(spark, data_dir),
+                                  materialize(_medals(spark, data_dir)))
+    store.start(_athletes(spark, data_dir))
+    before = store.figures()
+    store.deliver(ingest.current_entries(spark, _ingested_store(spark, data_dir)))
+    return refresh.moved_fills(before, store.figures())
+
+
 def feed_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of Height, Weight or Medal that the feed made to an entry it had delivered before."""
     return feed_tables.correction_log(ingest.ingested_entries(spark, _ingested_store(spark, data_dir)))
@@ -467,6 +479,54 @@ def sort_entries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.numbered(_clean(spark, data_dir), "Year")
 
 
+def retained_athletes_by_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Games, how many of its athletes compete again at the next Games of that season."""
+    return careers.retained_athletes(_athletes(spark, data_dir))
+
+
+def career_survival_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long careers last in each sport, unfinished ones allowed for."""
+    return careers.career_survival(_athletes(spark, data_dir))
+
+
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries with their strength, from who beat whom in every event."""
+    return careers.team_strength(_athletes(spark, data_dir))
+
+
+# Data quality ------------------------------------------------------------------
+
+def match_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region meant by every team and country name of the entries and tallies, misspelt ones included."""
+    names = _athletes(spark, data_dir).select(F.col("Team").alias("name"))
+    for table in ("summer_medals", "winter_medals"):
+        names = names.unionAll(read_table(spark, data_dir, table).select("Country_Name"))
+    regions = _regions(spark, data_dir).select("region").where(F.col("region") != presets.NA_TEXT)
+    return spelling.nearest_spellings(names.dropna().distinct(), regions.distinct()).withColumnRenamed("match", "region")
+
+
+def find_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the entries determine which others; the rows that break each rule are stored beside the result."""
+    entries = _athletes(spark, data_dir).select(*DEPENDENCY_COLUMNS)
+    found = dependencies.find_dependencies(entries, DEPENDENCY_COLUMNS)
+    if found:
+        stored(dependencies.breaking_rows(entries, found), "breaking-rows")
+    return spark.createDataFrame([(",".join(d.determinant), d.dependent, d.breaking_rows) for d in found],
+                                 "determinant string, dependent string, breaking_rows long")
+
+
+def fill_from_similar_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw entries with Height and Weight filled from the most similar complete entries of the same sex and sport."""
+    eligible = F.col("Sex").isin(*presets.SEXES) & F.col("Sport").isNotNull()
+    return similar.fill_from_similar(_athletes(spark, data_dir), ["Sex", "Sport"],
+                                     {"Height": ["Age", "Weight"], "Weight": ["Age", "Height"]}, eligible)
+
+
+def unusual_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes whose age, height and weight together are unusual for their sex and sport."""
+    return careers.unusual_bodies(_athletes(spark, data_dir))
+
+
 # Estimates and models --------------------------------------------------------
 
 def approx_distinct_athletes_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,15 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def join_keys(df: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Rows of ``df`` with (``left_semi``) or without (``left_anti``) a row of equal ``keys`` in ``others``; null equals null."""
+    right = others.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return df.join(right, same, how)
+
+
 def numbered(df: DataFrame, by: str, position: str = "position", rows_per_task: int = 1_000_000) -> DataFrame:
     """``df`` with ``position`` 1 to n in ascending order of ``by``, nulls last; equal values in any order.
 

@@ -20,6 +20,7 @@ from podium.operators import encode, impute, relational, repair
 from podium.session import broadcast_lookup, materialize
 
 MEASURES = list(presets.MEASURES)
+FILL_KEYS = ["Sex", "Sport"]
 
 
 def fill_statistics(athletes: DataFrame) -> DataFrame:
@@ -30,8 +31,12 @@ def fill_statistics(athletes: DataFrame) -> DataFrame:
     of its Sex over all rows after the group fills. Only rows with Sex M or F
     and a Sport are filled. All means use every raw row, duplicates included.
     """
-    keys = ["Sex", "Sport"]
-    stats = materialize(impute.measure_stats(athletes, keys, MEASURES))
+    return fills_of(materialize(impute.measure_stats(athletes, FILL_KEYS, MEASURES)))
+
+
+def fills_of(stats: DataFrame) -> DataFrame:
+    """``fill_statistics`` from the sums and counts of each (Sex, Sport) group."""
+    keys = FILL_KEYS
     age = impute.level_fills(stats, ["Age"], [[]], F.lit(True))
     eligible = F.col("Sex").isin(*presets.SEXES) & F.col("Sport").isNotNull()
     body = impute.level_fills(stats, ["Height", "Weight"], [keys, ["Sex"]], eligible)
@@ -40,14 +45,18 @@ def fill_statistics(athletes: DataFrame) -> DataFrame:
         *[age[k] for k in keys], "_fill_Age", "_fill_Height", "_fill_Weight")
 
 
-def impute_measures(athletes: DataFrame) -> DataFrame:
-    """Raw entries with Age, Height and Weight filled; unfilled missing values become null."""
-    fills = fill_statistics(athletes)
-    return impute.apply_fills(athletes, fills, ["Sex", "Sport"], MEASURES, missing_as_null=True)
+def impute_measures(athletes: DataFrame, fills: DataFrame | None = None) -> DataFrame:
+    """Raw entries with Age, Height and Weight filled; unfilled missing values become null.
+
+    The fill values are those of ``athletes`` unless ``fills`` gives them.
+    """
+    fills = fill_statistics(athletes) if fills is None else fills
+    return impute.apply_fills(athletes, fills, FILL_KEYS, MEASURES, missing_as_null=True)
 
 
 def clean_athletes(athletes: DataFrame, regions: DataFrame,
-                   team_overrides: Mapping[str, str] = presets.TEAM_OVERRIDES) -> DataFrame:
+                   team_overrides: Mapping[str, str] = presets.TEAM_OVERRIDES,
+                   fills: DataFrame | None = None) -> DataFrame:
     """Cleaned athlete entries.
 
     In order: impute Age, Height and Weight; Medal null becomes 'None'; Team is
@@ -57,7 +66,7 @@ def clean_athletes(athletes: DataFrame, regions: DataFrame,
     the duplicates go after Team is replaced, so rows that differed only in
     Team collapse.
     """
-    df = impute_measures(athletes)
+    df = impute_measures(athletes, fills)
     df = repair.fill_constant(df, "Medal", presets.MISSING_TEXT)
     df = repair.lookup_overwrite(df, regions, "NOC", "NOC", "region", "Team",
                                  on_miss=presets.MISSING_TEXT, null_text=presets.NA_TEXT)
