@@ -2,19 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.session import stored
 
 
+# Edges that a task looks at together before it passes on what they link.
+CHUNK_EDGES = 1_000_000
+
+
+def linked_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and the smallest node that these edges connect each one with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[left], root[right])
+        new = root.copy()
+        for end in (root[left], root[right], left, right):
+            np.minimum.at(new, end, least)
+        new = new[new]
+        if (new == root).all():
+            return nodes, nodes[root]
+        root = new
+
+
+def _shortened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The edges of a task as one edge from each node to the smallest that they connect it with."""
+    def passed() -> pd.DataFrame:
+        edges = pd.concat(kept)
+        nodes, roots = linked_roots(edges["a"].to_numpy(), edges["b"].to_numpy())
+        return pd.DataFrame({"a": nodes, "b": roots})[nodes != roots]
+
+    kept, n = [], 0
+    for batch in batches:
+        kept.append(batch)
+        n += len(batch)
+        if n >= CHUNK_EDGES:
+            yield passed()
+            kept, n = [], 0
+    if kept:
+        yield passed()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (columns a, b).
 
     Every round links each node's larger neighbours to its smallest one, and
     then its smaller neighbours too, so paths halve until every node hangs on
     its root. The smallest neighbour is aggregated before the shuffle, and no
-    node's neighbours are ever gathered.
+    node's neighbours are ever gathered. Before the first round, each task
+    shortens the paths within its own edges, which saves rounds.
     """
     both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
@@ -23,7 +66,8 @@ def components(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("c")).withColumn("c", F.least("a", "c"))
         return edges.join(least, "a")
 
-    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
+    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").mapInPandas(_shortened, "a long, b long")
+    edges = stored(edges.distinct(), "edges")
     before = None
     while True:
         large = linked(both(edges)).where("b > a").select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()

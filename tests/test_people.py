@@ -6,9 +6,11 @@ import math
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from podium import jobs
+from podium.operators import components as graph
 from podium.sources import feed_sql
 from tests.oracle import assert_same, duck
 
@@ -83,3 +85,20 @@ def test_feed_reports_match_sql(spark, data_root, folder, job, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} not found")
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_components_of_random_graphs(spark, monkeypatch):
+    monkeypatch.setattr(graph, "CHUNK_EDGES", 50)
+    rng = np.random.default_rng(1)
+    edges = [*rng.integers(0, 3000, (2000, 2)).tolist(), *([i, i + 1] for i in range(5000, 5200)), [7000, 7000]]
+    root = {n: n for edge in edges[:-1] for n in edge}
+    moved = True
+    while moved:  # slow and plain
+        moved = False
+        for a, b in edges[:-1]:
+            least = min(root[a], root[b])
+            moved |= root[a] != least or root[b] != least
+            root[a] = root[b] = least
+    got = {r.node: r.root for r in graph.components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}
+    linked = {n for a, b in edges[:-1] if a != b for n in (a, b)}
+    assert got == {n: root[n] for n in linked}
