@@ -35,7 +35,6 @@ SHINGLE_WORDS = 4
 # Sets searched together by one task, and hubs that all blocks of a gathering share.
 BLOCK_SETS = 2_000
 HUBS = 8
-GROUP_ROWS = 1_000_000
 # One set in so many tells which elements are common, from at most so many elements.
 SAMPLED = 64
 SAMPLED_ELEMENTS = 50_000_000
@@ -150,7 +149,8 @@ def _sets(docs: DataFrame, members: DataFrame, text_col: str, size: int) -> Data
     their sets are made and moved.
     """
     twice = members.select("hash", F.explode(F.array(F.lit(0), F.lit(1))))
-    wanted, _ = sketch.count_hashes(twice, lambda b: mixed(b.column(0).to_numpy().view(np.uint64)), ["hash"])
+    wanted, _ = sketch.count_hashes(twice, lambda b: mixed(b.column(0).to_numpy().view(np.uint64)), ["hash"],
+                                    2 * members.count())
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +168,15 @@ def _sets(docs: DataFrame, members: DataFrame, text_col: str, size: int) -> Data
 
 
 def _gathered(described: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of all nodes that share keys, directly or through others."""
-    shared = described.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    groups = max(1, -(-(described.agg(F.sum(F.size("keys"))).first()[0] or 0) // GROUP_ROWS))
-
-    def star(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["key", "node"])
-        least = part.groupby("key")["node"].transform("first")
-        return pd.DataFrame({"a": part["node"], "b": least})[part["node"] != least].drop_duplicates()
+    """``node`` and ``root`` of all nodes that share keys, directly or through others.
 
-    return components(shared.withColumn("group", F.pmod("key", F.lit(groups))).groupBy("group")
-                      .applyInPandas(star, "a long, b long"))
+    Every node of a key is linked with the key's least node. That one is found by
+    an aggregate, so the rows of a frequent key need not meet in one task.
+    """
+    shared = described.where("keys is not null").select("node", F.explode("keys").alias("key"))
+    least = shared.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return components(shared.join(least.select("key", "least"), "key").where("node != least")
+                      .select(F.col("node").alias("a"), F.col("least").alias("b")))
 
 
 def _search(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:

@@ -11,57 +11,72 @@ import zstandard
 from pyspark.sql import DataFrame
 
 # Two rows of counters. Only "twice or more" is kept of a merged counter, one
-# bit, so the whole sketch has this fixed size however much it has counted:
-# 2 * 2**27 bits, 32 MB. Beyond some hundred million hashes it lets more and more
-# through that occur once; it never hides one that occurs twice.
+# bit, so the whole sketch has 2 * 2**27 bits, 32 MB, however much it has
+# counted. Beyond some hundred million hashes it lets more and more through that
+# occur once; it never hides one that occurs twice. Where few hashes are
+# expected, rows are shorter.
 ROWS = 2
 ROW_BITS = 27
 SLICE_BITS = 19
-_SLICES = 1 << (ROW_BITS - SLICE_BITS)
 
 
-def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
+def row_bits(expected: int | None) -> int:
+    """Digits of a counter's number, with 32 counters in a row for each of so many hashes, or the most there are."""
+    return ROW_BITS if expected is None else min(ROW_BITS, max(SLICE_BITS, (32 * expected).bit_length()))
+
+
+def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     """The counter of each hash in a row: another stretch of its bits for each."""
-    return (hashes >> np.uint64(64 - ROW_BITS * (row + 1))).astype(np.uint32) & np.uint32((1 << ROW_BITS) - 1)
+    return (hashes >> np.uint64(64 - bits * (row + 1))).astype(np.uint32) & np.uint32((1 << bits) - 1)
 
 
 class Repeated:
-    """A merged sketch."""
+    """A merged sketch, compressed until a task first asks it."""
 
-    def __init__(self, slices: dict[int, bytes]):
-        empty = bytes((1 << SLICE_BITS) // 8)
-        self.bits = b"".join(slices.get(k, empty) for k in range(ROWS * _SLICES))
+    def __init__(self, slices: dict[int, bytes], bits: int = ROW_BITS):
+        self.slices, self.row_bits = slices, bits
+        self.bits: bytes | None = None
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may have been counted twice; always true if it was."""
+        if self.bits is None:
+            decompress, empty = zstandard.ZstdDecompressor().decompress, bytes((1 << SLICE_BITS) // 8)
+            self.bits = b"".join(decompress(self.slices[k]) if k in self.slices else empty
+                                 for k in range(ROWS << (self.row_bits - SLICE_BITS)))
+            self.slices = {}
         bits = np.frombuffer(self.bits, np.uint8).reshape(ROWS, -1)
         found = np.ones(len(hashes), bool)
         for row in range(ROWS):
-            cells = _cells(hashes, row)
+            cells = _cells(hashes, row, self.row_bits)
             found &= (bits[row][cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
         return found
 
 
-def count_hashes(rows: DataFrame, hashes_of, columns: list[str]) -> tuple[Repeated, int]:
+def count_hashes(rows: DataFrame, hashes_of, columns: list[str], expected: int | None = None) -> tuple[Repeated, int]:
     """Sketch the hashes that ``hashes_of`` (a function of an Arrow batch) gives for all rows, and count them.
 
+    With about so many ``expected``, the sketch is no larger than they need.
+
     Each partition sketches its own hashes. A partition's sketch is mostly
     zeros, so it is sent as the compressed gaps between its filled counters,
     cut into slices that are added up side by side, one partition at a time.
     """
+    row_size = row_bits(expected)
+    n_slices = 1 << (row_size - SLICE_BITS)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [hashes_of(batch) for batch in batches]
         hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
         for row in range(ROWS):
-            cells = np.sort(_cells(hashes, row))
+            cells = np.sort(_cells(hashes, row, row_size))
             if len(cells) > 2:  # a counter is never needed beyond two
                 cells = cells[np.concatenate([[True, True], cells[2:] != cells[:-2]])]
-            ends = np.searchsorted(cells, np.arange(_SLICES + 1, dtype=np.uint64) << np.uint64(SLICE_BITS))
+            ends = np.searchsorted(cells, np.arange(n_slices + 1, dtype=np.uint64) << np.uint64(SLICE_BITS))
             compress = zstandard.ZstdCompressor(level=1).compress
             parts = [np.diff(cells[a:b] & np.uint32((1 << SLICE_BITS) - 1), prepend=np.uint32(0)) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row * _SLICES, (row + 1) * _SLICES), pa.int32()), pa.array([compress(p.tobytes()) for p in parts]),
-                 pa.array([len(hashes) if row == k == 0 else 0 for k in range(_SLICES)], pa.int64())],
+                [pa.array(range(row * n_slices, (row + 1) * n_slices), pa.int32()), pa.array([compress(p.tobytes()) for p in parts]),
+                 pa.array([len(hashes) if row == k == 0 else 0 for k in range(n_slices)], pa.int64())],
                 ["slice", "cells", "n"])
 
     def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,8 +89,8 @@ def count_hashes(rows: DataFrame, hashes_of, columns: list[str]) -> tuple[Repeat
                 counts[cells[1:][cells[1:] == cells[:-1]]] = 2
             n += part["n"].sum()
         bits = np.packbits(counts > 1, bitorder="little").tobytes()
-        yield pd.DataFrame({"slice": part["slice"].iloc[:1], "bits": [bits], "n": [n]})
+        yield pd.DataFrame({"slice": part["slice"].iloc[:1], "bits": [zstandard.ZstdCompressor(level=1).compress(bits)], "n": [n]})
 
     merged = (rows.select(*columns).mapInArrow(sketch, "slice int, cells binary, n long")
               .groupBy("slice").applyInPandas(merge, "slice int, bits binary, n long").collect())
-    return Repeated({r.slice: r.bits for r in merged}), sum(r.n for r in merged)
+    return Repeated({r.slice: bytes(r.bits) for r in merged}, row_size), sum(r.n for r in merged)
