@@ -36,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Longer texts are encoded in pieces of about this many characters.
 PIECE_CHARS = 1 << 18
 _SAFE_CUT = re.compile(r"(?<=[^\s])(?=[ \n])")
+# White space in a row is one unit of the split but for its last character, if a
+# word follows. The split pattern cannot match very long ones, so these are units here.
+_LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{10000,})(?![^\S\x1c-\x1f])")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -85,9 +88,18 @@ class RankEncoder:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> Iterator:
         """Arrays of ids, one for each piece of the text."""
+        at = 0
+        for space in _LONG_SPACE.finditer(text):
+            yield from self._words(text[at:space.start()])
+            at = space.end() - (space.end() < len(text))
+            yield self.spaces.encode_to_numpy(text[space.start():at], disallowed_special=())
+        yield from self._words(text[at:])
+
+    def _words(self, text: str) -> Iterator:
         for piece in pieces(text):
             yield self.encoding.encode_to_numpy(piece, disallowed_special=())
 

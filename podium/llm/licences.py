@@ -45,8 +45,8 @@ TEMPLATES = [
 ]
 
 THRESHOLD = 0.8
-# A block has this many words and starts every half block, so that a statement
-# of up to half a block lies whole in one.
+# A block has this many words, or twice as many as a longer template, and starts
+# every half block, so that a statement of up to half a block lies whole in one.
 BLOCK_WORDS = 64
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -75,21 +75,23 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]], frequency: dict[str, int], threshold: float = THRESHOLD):
         self.templates = []
         self.prefixes: dict[str, list[int]] = defaultdict(list)
+        self.block_words: list[int] = []  # of each template
         for label, wording in templates:
+            self.block_words.append(max(BLOCK_WORDS, 2 * len(words_of(wording))))
             words = sorted(set(words_of(wording)), key=lambda w: (frequency.get(w, 0), w))
             least = max(1, math.ceil(threshold * len(words) - 1e-9))
             for word in words[:len(words) - least + 1]:
                 self.prefixes[word].append(len(self.templates))
             self.templates.append((label, words, least))
 
-    def matches(self, block: set[str]) -> dict[str, float]:
-        """Labels of the templates that the block holds enough of, and the largest share held."""
+    def matches(self, block: set[str], block_words: int = BLOCK_WORDS) -> dict[str, float]:
+        """Labels of the templates for such blocks that this one holds enough of, and the largest share held."""
         best: dict[str, float] = {}
         seen: set[int] = set()
         for word in block & self.prefixes.keys():
             for k in self.prefixes[word]:
                 label, words, least = self.templates[k]
-                if k in seen or len(block) < least:
+                if k in seen or len(block) < least or self.block_words[k] != block_words:
                     continue
                 seen.add(k)
                 first = next(i for i, w in enumerate(words) if w in block)
@@ -100,15 +102,16 @@ class TemplateIndex:
                     best[label] = max(best.get(label, 0.0), held / len(words))
         return best
 
-    def search(self, words: list[str], block_words: int = BLOCK_WORDS) -> dict[str, float]:
+    def search(self, words: list[str]) -> dict[str, float]:
         """What any block of a text matches."""
         best: dict[str, float] = {}
         if self.prefixes.keys().isdisjoint(words):
             return best
-        step = block_words // 2
-        for at in range(0, max(1, len(words) - step), step):
-            for label, share in self.matches(set(words[at:at + block_words])).items():
-                best[label] = max(best.get(label, 0.0), share)
+        for size in set(self.block_words):
+            step = size // 2
+            for at in range(0, max(1, len(words) - step), step):
+                for label, share in self.matches(set(words[at:at + size]), size).items():
+                    best[label] = max(best.get(label, 0.0), share)
         return best
 
 

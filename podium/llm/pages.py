@@ -27,6 +27,8 @@ HOST_PARTS = 32
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>", re.I | re.S)
+# A comment or an element without text that nothing closes.
+_TO_THE_END = re.compile(r"<(?:!--(?!.*-->\Z)|(?=[a-z])(?!.*</[a-z]+\s*>\Z))", re.I | re.S)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,6 +46,15 @@ NOISE_WORDS = set(
 # content that may outgrow the article, so its length says nothing.
 LAYOUT_WORDS = set("sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead banner widget toolbar "
                    "login search".split())
+# Words that go with noise words in the names of noise inside an article, as in
+# related-posts. With any other word, as in related-work, a name is about content.
+PLAIN_WORDS = set("area article articles bar block body box btn button buttons container content entry form icon icons id inner "
+                  "item items js left link links list main module more news outer page panel post posts right row section slot "
+                  "stories text title top bottom unit up widget widgets wrap wrapper".split())
+# Headings and paragraphs are often named after what they say.
+TEXT_TAGS = set("h1 h2 h3 h4 h5 h6 p".split())
+# Elements inside more others than this belong to the innermost of these.
+DEEPEST = 256
 # Class names about a layout, such as no-sidebar, and about the head of an article.
 _NO_NOISE = re.compile(r"^(?:has|no|with|without)[-_]|^(?:article|entry|post|story|content)[-_]+header$", re.I)
 # Tags that an opening tag of the same group closes.
@@ -62,10 +73,17 @@ class Suspect:
         self.whole = not words.isdisjoint(label.lower().split())
 
 
-def _noise_words(label: str, inside: bool) -> set[str]:
-    """The noise words of a class, id and role; ``inside`` an article a header is none."""
-    words = {word for name in label.split() if not _NO_NOISE.match(name) for word in re.split(r"[^a-z]+", name.lower())}
-    return (words & NOISE_WORDS) - ({"header"} if inside else set())
+def _noise_words(label: str, inside: bool, strict: bool) -> set[str]:
+    """The noise words of a class, id and role; ``inside`` an article a header is none.
+
+    If ``strict``, only names made of nothing but noise and plain words count.
+    """
+    found = set()
+    for name in label.split():
+        words = set(re.split(r"[^a-z]+", name.lower())) - {""}
+        if not _NO_NOISE.match(name) and (not strict or words <= NOISE_WORDS | PLAIN_WORDS):
+            found |= words & NOISE_WORDS
+    return found - ({"header"} if inside else set())
 
 
 def _cleared(found: list[tuple]) -> set[Suspect]:
@@ -120,13 +138,16 @@ def _parsed(page: str | None) -> Iterator[tuple]:
             _, noise, _, suspects, article = stack[-1] if stack else ("", False, None, (), None)
             yield tuple(p for _, _, p, *_ in stack if p), noise, suspects, article, links, text, any(t == "h1" for t, *_ in stack)
 
-    at = 0
-    for tag in _TAG.finditer(page):
+    at, unclosed = 0, False
+    # Without an end there is no tag, so nothing after the last one is searched.
+    end = page.rfind(">") + 1
+    for tag in _TAG.finditer(page, 0, end):
         text = page[at:tag.start()]
         at = tag.end()
         if text:
             parts.append(text)
             state["links"] += len(text) * state["in_link"]
+        unclosed = at == end and not tag[3] and _TO_THE_END.match(tag[0])
         name = (tag[3] or "").lower()
         if name == "a":
             state["in_link"] = not tag[2]
@@ -143,13 +164,13 @@ def _parsed(page: str | None) -> Iterator[tuple]:
         closes = _CLOSES.get(name, {"p"})
         while stack and stack[-1][0] in closes:
             stack.pop()
-        if name in VOID:
+        if name in VOID or len(stack) >= DEEPEST:
             continue
         label = " ".join(a or b or c for a, b, c in _CLASS.findall(tag[4]))
         inside = any(t in ("article", "main") for t, *_ in stack)
         noise = bool(stack and stack[-1][1]) or name in NOISE_TAGS or (name == "header" and not inside)
         suspects, article = stack[-1][3:] if stack else ((), None)
-        words = _noise_words(label, inside) if label and name not in ("html", "body") else set()
+        words = _noise_words(label, inside, inside or name in TEXT_TAGS) if label and name not in ("html", "body") else set()
         if name in ("main", "article"):
             if not words:
                 article = (object(), suspects)
@@ -160,8 +181,8 @@ def _parsed(page: str | None) -> Iterator[tuple]:
             above = next((p for _, _, p, *_ in reversed(stack) if p), "")
             path = f"{above}/{name}" + "".join(f".{c}" for c in sorted(re.sub(r"\d+", "0", label).split()))
         stack.append((name, noise, path, suspects, article))
-    if at < len(page):
-        parts.append(page[at:])
+    if not unclosed:
+        parts.append(page[at:].split("<!--")[0])
     yield from text_block()
 
 

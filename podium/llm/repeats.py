@@ -204,10 +204,10 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, text_col:
         return pd.DataFrame([cut(t, s) for t, s in zip(texts, spans)], columns=["n_words", "n_removed", "text"])
 
     done = keyed.join(spans, _KEY, "left").select("doc", apply(F.col("doc")[text_col], "spans").alias("cut"))
-    out = done.select("doc.*", "cut").withColumn(text_col, F.col("cut.text"))
+    new = {text_col: F.col("cut.text")}
     if counts:
-        out = out.withColumns({counts[0]: F.col("cut.n_words"), counts[1]: F.col("cut.n_removed")})
-    return out.drop("cut")
+        new |= {counts[0]: F.col("cut.n_words"), counts[1]: F.col("cut.n_removed")}
+    return done.select(*[new.pop(c, F.col("doc")[c]).alias(c) for c in docs.columns], *[v.alias(c) for c, v in new.items()])
 
 
 def removal_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

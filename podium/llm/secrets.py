@@ -168,5 +168,6 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text_col`` masked and all other columns as they were."""
-    return (docs.withColumn("_spans", secret_spans(F.col(text_col)))
-            .withColumn(text_col, masked(F.col(text_col), F.col("_spans"))).drop("_spans"))
+    found = docs.select(F.struct("*").alias("doc"), secret_spans(F.col(text_col)).alias("spans"))
+    text = masked(F.col("doc")[text_col], F.col("spans"))
+    return found.select(*[text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -56,3 +56,9 @@ def test_blocks_cover_the_whole_text():
     index = licences.TemplateIndex(licences.TEMPLATES, {})
     for before in (0, 1, 31, 32, 33, 63, 500):
         assert index.search(["x"] * before + wording.split() + ["y"] * 7) == {"mit": 1.0}
+
+
+def test_long_templates_are_found_in_their_own_text():
+    wording = " ".join(f"clause{i}" for i in range(120))  # made up
+    index = licences.TemplateIndex([("long", wording), *licences.TEMPLATES], {})
+    assert index.search(["x"] * 77 + wording.split() + ["y"] * 500)["long"] == 1

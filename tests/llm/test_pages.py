@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import pytest
 
@@ -41,6 +42,28 @@ def test_title_and_lead_before_the_body_stay(article, head):
     assert pages.main_text(page, None) == "Title Lead" + " Some text." * 30
 
 
+@pytest.mark.parametrize("article", ["article", "main"])
+def test_names_taken_from_headings_are_no_noise(article):
+    parts = ["<h2 id='related-work'>Related</h2>", "<section id='search-algorithms'><p>Search text.</p></section>",
+             "<p class='comment-on-method'>A comment.</p>", "<div class='related-posts'>More!</div>", "<div class='ad-banner'>Buy!</div>"]
+    page = f"<body><{article}><p>{'Some text. ' * 30}</p>{''.join(parts)}</{article}></body>"
+    assert pages.main_text(page, None) == "Some text. " * 30 + "Related Search text. A comment."
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.process_time()
+    broken = "if a <b " * 130_000
+    assert pages.main_text("<p>x</p>" + broken, None) == ("x " + broken).strip()
+    deep = "".join(f"<div>t{i} " for i in range(20_000))
+    assert pages.main_text(deep, None).split() == [f"t{i}" for i in range(20_000)]
+    assert time.process_time() - start < 40
+
+
+@pytest.mark.parametrize("rest", ["<!-- a > b", "<!-- a", "<script>var a = 1", "<script>if (a > b) c", "<style>p"])
+def test_what_nothing_closes_is_left_out(rest):
+    assert pages.main_text("<p>text</p>" + rest, None) == "text"
+
+
 def test_pages_of_a_host_agree(spark):
     rows = [(i, f"https://a.example/{i}", LAYOUT % (i, i, ARTICLE), None) for i in range(6)]
     # Alone, this page would choose its long side story.

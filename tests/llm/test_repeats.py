@@ -78,3 +78,8 @@ def test_sketch_never_hides_a_repeated_hash(spark):
     rows = spark.createDataFrame([(int(v),) for v in twice], "h long").repartition(4)
     found, n = sketch.count_hashes(rows, lambda b: b.column(0).to_numpy().view(np.uint64), ["h"])
     assert n == len(twice) and found(values[:5000]).all() and found(values[5000:]).mean() < 0.01
+
+
+def test_columns_of_any_name_stay(spark):
+    table = spark.createDataFrame([("a b c", 1, 2)], "text string, cut int, doc int")
+    assert tuple(repeats.remove_repeats(table).first()) == ("a b c", 1, 2)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -69,6 +70,20 @@ def test_long_texts_are_cut_where_no_token_crosses(vocabulary, monkeypatch):
     assert [i for p in parts for i in plain.encoding.encode_ordinary(p)] == plain.encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("after", ["", "word", ", x", "\n", "\x1cx"])
+@pytest.mark.parametrize("space", [" ", "\n", " \t\u2003"])
+def test_long_white_space_has_the_ids_of_whole_texts(vocabulary, space, after):
+    encoder = encoding.rank_encoder(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    text = f"a word{space * 11_000}{after}"
+    assert np.concatenate([*encoder.encode(text)]).tolist() == encoder.encoding.encode_ordinary(text)
+
+
+def test_millions_of_spaces_round_trip(vocabulary):
+    encoder = encoding.rank_encoder(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    text = "a" + " " * 5_000_000 + "b"
+    assert b"".join(map(encoder.decode, encoder.encode(text))).decode() == text
+
+
 def test_planes_round_trip():
     for n in (0, 1, 7, 100, 257):
         ids = raw(np.random.default_rng(n).integers(0, 2**32, n))
