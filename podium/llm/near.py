@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm import sketch
@@ -170,13 +170,12 @@ def _sets(docs: DataFrame, members: DataFrame, text_col: str, size: int) -> Data
 def _gathered(described: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all nodes that share keys, directly or through others.
 
-    Every node of a key is linked with the key's least node. That one is found by
-    an aggregate, so the rows of a frequent key need not meet in one task.
+    Every node of a key is linked with the key's least node, found over the one
+    shuffle that brings equal keys together. Rows that do not fit in memory go to disk.
     """
     shared = described.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    least = shared.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    return components(shared.join(least.select("key", "least"), "key").where("node != least")
-                      .select(F.col("node").alias("a"), F.col("least").alias("b")))
+    least = F.min("node").over(Window.partitionBy("key"))
+    return components(shared.select(F.col("node").alias("a"), least.alias("b")).where("a != b"))
 
 
 def _search(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
