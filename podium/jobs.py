@@ -507,7 +507,7 @@ def match_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the entries determine which others; the rows that break each rule are stored beside the result."""
-    entries = _athletes(spark, data_dir).select(*DEPENDENCY_COLUMNS)
+    entries = spread(_athletes(spark, data_dir).select(*DEPENDENCY_COLUMNS))
     found = dependencies.find_dependencies(entries, DEPENDENCY_COLUMNS)
     if found:
         stored(dependencies.breaking_rows(entries, found), "breaking-rows")
