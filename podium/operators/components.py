@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.session import stored
@@ -50,33 +50,33 @@ def _shortened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield passed()
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (columns a, b).
+def _hung(edges: DataFrame) -> DataFrame:
+    """Every node once with ``own`` true, hung on the smallest node that any task connects it with, its ``root``.
 
-    Every round links each node's larger neighbours to its smallest one, and
-    then its smaller neighbours too, so paths halve until every node hangs on
-    its root. The smallest neighbour is aggregated before the shuffle, and no
-    node's neighbours are ever gathered. Before the first round, each task
-    shortens the paths within its own edges, which saves rounds.
+    What other tasks connect it with is linked with that root by a row of its
+    own, with ``own`` false. Each task names a node once, so no node has many rows.
     """
-    both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    of_node = Window.partitionBy("a").orderBy("b")
+    rows = (edges.mapInPandas(_shortened, "a long, b long")
+            .select("a", "b", F.first("b").over(of_node).alias("root"), (F.row_number().over(of_node) == 1).alias("own")))
+    return stored(rows.where("own or b != root")
+                  .select(F.when(F.col("own"), F.col("a")).otherwise(F.col("b")).alias("node"), "root", "own"), "hung")
+
 
-    def linked(edges: DataFrame) -> DataFrame:
-        """Edges (a, b) with a > b, and c, the smallest of a and its listed neighbours."""
-        least = edges.groupBy("a").agg(F.min("b").alias("c")).withColumn("c", F.least("a", "c"))
-        return edges.join(least, "a")
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (columns a, b).
 
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").mapInPandas(_shortened, "a long, b long")
-    edges = stored(edges.distinct(), "edges")
-    before = None
+    Each round, tasks shorten the paths within their own edges, every node is
+    hung on the smallest root found for it, and then on that root's own root.
+    So paths at least halve until all nodes hang on a node that hangs on none.
+    The table of roots is joined from files, so Spark broadcasts a small one
+    and splits a root that a large share of the nodes has in common.
+    """
+    hung = _hung(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"))
     while True:
-        large = linked(both(edges)).where("b > a").select(F.col("b").alias("a"), F.col("c").alias("b")).distinct()
-        small = linked(large)
-        edges = stored(small.select(F.col("b").alias("a"), F.col("c").alias("b"))
-                       .unionByName(small.select("a", F.col("c").alias("b"))).where("a != b").distinct(), "edges")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
+        roots = hung.where("own").select(F.col("node").alias("root"), F.col("root").alias("above"))
+        moved = hung.join(roots, "root", "left")
+        if not moved.agg(F.count_if(~F.col("own") | F.col("above").isNotNull())).first()[0]:
             break
-        before = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        hung = _hung(moved.select(F.col("node").alias("a"), F.coalesce("above", "root").alias("b")))
+    return hung.select("node", "root").unionByName(hung.select(F.col("root").alias("node"), "root").distinct())
