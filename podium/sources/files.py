@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Texts read from CSV files as missing values, besides the empty field.
-NA_TOKENS = ("NA", "nan", "NaN", "")
+NA_TOKENS = ("NA", "nan", "")
+# In a column of numbers, this is a missing value too.
+NOT_A_NUMBER = "NaN"
 
 _CSV_WRITE = {
     "header": "true",
@@ -55,7 +57,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
 
     Every file may hold the columns in its own order, and others besides; a
     missing column is an error, and so is a record with too few or too many
-    fields. The NA tokens become null. Whole numbers may be written as decimals
+    fields. The NA tokens become null, and ``NaN`` where numbers are expected. Whole numbers may be written as decimals
     (``2016.0``), as tools do whose integer columns have gaps. Any other value
     that does not fit its column stops the read and is named. Line ends may be
     LF, CRLF or CR alone, and a byte-order mark is dropped.
@@ -77,8 +79,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
 
 def _typed(field: T.StructField, na_tokens: list[str]) -> Column:
     """The text column of that name as the field's type."""
-    text = F.when(~F.col(f"`{field.name}`").isin(na_tokens), F.col(f"`{field.name}`"))
-    if isinstance(field.dataType, T.StringType):
+    is_text = isinstance(field.dataType, T.StringType)
+    missing = na_tokens if is_text else [*na_tokens, NOT_A_NUMBER]
+    text = F.when(~F.col(f"`{field.name}`").isin(missing), F.col(f"`{field.name}`"))
+    if is_text:
         return text.alias(field.name)
     number = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, T.IntegralType) else text
     wrong = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from podium import schemas
 from podium.plans import etl
@@ -47,6 +48,12 @@ def test_columns_are_found_by_name(spark, tmp_path, end):
     assert sorted(map(tuple, got.collect())) == [("ABC", "A, B", None), ("NOR", "Norland", None)]
 
 
+def test_missing_values_depend_on_the_type(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("name,share\nNaN,NaN\nnan,nan\nNA,NA\n,\nx,1.5\n")
+    got = files.csv_scan(spark, str(tmp_path / "in.csv"), T.StructType.fromDDL("name string, share double"))
+    assert list(map(tuple, got.collect())) == [("NaN", None), (None, None), (None, None), (None, None), ("x", 1.5)]
+
+
 def test_values_that_do_not_fit(spark, tmp_path):
     header = "Year,Host_country,Host_city,Country_Name,Country_Code,Gold,Silver,Bronze\n"
     (tmp_path / "good.csv").write_text(header + "2016.0,a,b,c,d,5.0,,3\n")
