@@ -105,9 +105,11 @@ def replace_csv(df: DataFrame, path: str) -> None:
 
     The rows are written beside ``path`` first, so a write that stops leaves the
     old output whole. The old output is then moved aside, to
-    ``<path>.replaced-<time>``, for its owner to keep or delete.
+    ``<path>.replaced-<time>``, for its owner to keep or delete. If a run stops
+    just then, ``finish_replacing`` puts the new output in its place.
     """
     spark = df.sparkSession
+    finish_replacing(spark, path)
     fs, target = _fs(spark, path.rstrip("/"))
     version = new_version_path("").removeprefix("/v=")
     beside = lambda kind: spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.{kind}-{version}")
@@ -118,6 +120,22 @@ def replace_csv(df: DataFrame, path: str) -> None:
         raise OSError(f"the new output cannot be moved to {path}")
 
 
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """If a run stopped after it moved the old output ``path`` aside, move its new output there."""
+    fs, target = _fs(spark, path.rstrip("/"))
+    folder = fs.makeQualified(target).getParent()
+    if fs.exists(target) or not fs.exists(folder):
+        return
+    aside = f"{target.getName()}.replaced-"
+    versions = [f.getPath().getName().removeprefix(aside) for f in fs.listStatus(folder) if f.getPath().getName().startswith(aside)]
+    for version in sorted(versions, reverse=True):
+        new = f"{path.rstrip('/')}.new-{version}"
+        if is_complete(spark, new):
+            if not fs.rename(_fs(spark, new)[1], target):
+                raise OSError(f"the new output cannot be moved to {path}")
+            return
+
+
 def json_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as JSON Lines, keeping null fields."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)

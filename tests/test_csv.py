@@ -39,6 +39,25 @@ def test_a_new_output_replaces_the_old_one(spark, tmp_path, monkeypatch):
     assert spark.read.option("header", True).csv(path).count() == 3
 
 
+def test_an_interrupted_replacement_is_finished(spark, tmp_path):
+    path = str(tmp_path / "out")
+    count = lambda: spark.read.option("header", True).csv(path).count()
+    for n in (5, 3):
+        files.replace_csv(spark.range(n).toDF("n"), path)
+    files.finish_replacing(spark, path)
+    assert count() == 3
+    # As a run leaves it that stops between its two moves.
+    os.rename(path, f"{path}.replaced-v9")
+    files.csv_sink(spark.range(7).toDF("n"), f"{path}.new-v9")
+    files.finish_replacing(spark, path)
+    assert count() == 7
+    # Without a whole new output there is nothing to finish.
+    os.rename(path, f"{path}.replaced-w1")
+    os.mkdir(f"{path}.new-w1")
+    files.finish_replacing(spark, path)
+    assert not os.path.exists(path)
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
 def test_columns_are_found_by_name(spark, tmp_path, end):
     text = end.join(["region,extra,notes,NOC", "Norland,1,,NOR", '"A, B",2,NA,ABC', ""])
