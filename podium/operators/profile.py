@@ -70,27 +70,25 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     One pass computes the co-moments of all pairs with ``regr_sxx``,
     ``regr_syy`` and ``regr_sxy``, which skip rows with a null on either
     side. r is null for fewer than two rows or a constant column; the
-    diagonal is 1 where defined.
+    diagonal is 1 where defined, for which a column's range is enough.
     """
     cols = list(cols)
     aggs = []
     v = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     for i, (a, b) in enumerate(pairs):
         aggs += [F.regr_count(v[b], v[a]).alias(f"n{i}"), F.regr_sxx(v[b], v[a]).alias(f"xx{i}"),
                  F.regr_syy(v[b], v[a]).alias(f"yy{i}"), F.regr_sxy(v[b], v[a]).alias(f"xy{i}")]
+    aggs += [f(v[c]).alias(f"{name}{i}") for i, c in enumerate(cols) for f, name in ((F.min, "min"), (F.max, "max"))]
     row = df.agg(*aggs)
-    out = []
+    out = [F.struct(F.lit(c).alias("col_a"), F.lit(c).alias("col_b"),
+                    F.when(F.col(f"min{i}") < F.col(f"max{i}"), F.lit(1.0)).alias("r")) for i, c in enumerate(cols)]
     for i, (a, b) in enumerate(pairs):
         defined = (F.col(f"n{i}") >= 2) & (F.col(f"xx{i}") > 0) & (F.col(f"yy{i}") > 0)
-        if a == b:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, F.col(f"xy{i}") / F.sqrt(F.col(f"xx{i}") * F.col(f"yy{i}")))
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-        out.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            out.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
+        r = F.col(f"xy{i}") / F.sqrt(F.col(f"xx{i}") * F.col(f"yy{i}"))
+        # least and greatest skip nulls, so an undefined r must not reach them.
+        r = F.when(defined, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r")
+        out += [F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r) for x, y in ((a, b), (b, a))]
     return row.select(F.inline(F.array(*out)))
 
 
