@@ -38,8 +38,6 @@ CONTEXT = 8
 BATCH_WINDOWS = 32
 RATE = 0.01
 ROUNDS = 3
-# Of the training texts' windows, the model takes steps on one in so many; its base rates come from all.
-LEARN_EVERY = 8
 # Parts in which weights are merged, each by another task.
 SLICES = 16
 # No more words than this can each have more than one in so many of all tokens.
@@ -167,8 +165,8 @@ def with_base_rates(weights: attention.Weights, counts: np.ndarray) -> attention
     return out
 
 
-def train(texts: DataFrame, every: int = LEARN_EVERY, rounds: int = ROUNDS) -> attention.Weights:
-    """Weights learnt from the ``ids`` of all rows, with steps on one in ``every`` windows (1: on all)."""
+def train(texts: DataFrame, every: int = 1, rounds: int = ROUNDS) -> attention.Weights:
+    """Weights learnt from the ``ids`` of all rows, with steps on all windows, or on one in ``every``."""
     size = attention.WINDOW
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +245,7 @@ def log_probabilities(weights: attention.Weights, texts: list[np.ndarray]) -> np
 
 
 def score_texts(docs: DataFrame, rank_file: str, held_out: Column | None = None, id_col: str = "doc_id",
-                text_col: str = "text", learn_every: int = LEARN_EVERY) -> DataFrame:
+                text_col: str = "text", learn_every: int = 1) -> DataFrame:
     """How likely each text is, by a model and by word frequencies learnt from the rows that are not ``held_out``.
 
     Per row ``id_col``, held_out, n_tokens (words and one end), n_known (those in

@@ -98,3 +98,10 @@ def test_learns_what_held_out_texts_are_like(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary, odd_docs):
     assert scoring.score_texts(odd_docs.limit(0), vocabulary("byte_bpe_50k.tiktoken")).isEmpty()
+
+
+def test_model_learns_from_all_windows(spark):
+    ids = np.random.default_rng(3).integers(0, scoring.END, 3000).astype("<u2")  # made up
+    texts = spark.createDataFrame([(bytearray(ids.tobytes()),)], "ids binary")
+    found, on_all, on_some = (scoring.train(texts, **given)["token"] for given in ({}, {"every": 1}, {"every": 8}))
+    assert np.array_equal(found, on_all) and not np.array_equal(found, on_some)
