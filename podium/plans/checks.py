@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from podium import presets
 from podium.functions.expressions import is_missing
+from podium.operators import relational
 from podium.session import broadcast_lookup
 
 
@@ -38,7 +39,8 @@ def keys_without_tally(clean: DataFrame, medals: DataFrame) -> DataFrame:
 def duplicate_entry_groups(athletes: DataFrame) -> DataFrame:
     """Distinct raw rows that occur more than once (null equals null, NaN equals NaN), with copies."""
     cols = athletes.columns
-    return (athletes.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    _, repeated = relational.split_by_repeats(athletes)
+    return (repeated.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1).select(*cols, "copies"))
 
 
