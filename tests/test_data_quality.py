@@ -98,6 +98,21 @@ def test_dependencies_of_the_entries(spark, small_dir):
     assert got["Games", "Year"] == 0
 
 
+def test_dependencies_may_need_many_columns(spark, monkeypatch):
+    rng = random.Random(7)
+    joint, rows = ["NOC", "Games", "City", "Sport", "Event"], []
+    for _ in range(3000):  # made up so that any four of the columns give the fifth, and the others never change
+        drawn = [rng.randrange(4) for _ in joint[1:]]
+        values = dict(zip(joint, [str(v) for v in [-sum(drawn) % 4, *drawn]]))
+        rows.append((1, *[values.get(c, "same") for c in jobs.DEPENDENCY_COLUMNS[1:]]))
+    columns = ", ".join(f"{c} {'long' if c == 'ID' else 'string'}" for c in jobs.DEPENDENCY_COLUMNS)
+    entries = spark.createDataFrame(rows, columns)
+    monkeypatch.setattr(jobs, "_athletes", lambda *_: entries)
+    got = {tuple(r) for r in jobs.find_column_dependencies(spark, "").collect()}
+    assert got == ({(",".join(c for c in joint if c != a), a, 0) for a in joint}
+                   | {("", a, 0) for a in jobs.DEPENDENCY_COLUMNS if a not in joint})
+
+
 def brute_fills(rows, k):
     present = lambda v: v is not None and v == v
     donors = defaultdict(list)
