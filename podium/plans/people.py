@@ -50,5 +50,9 @@ def fill_from_own_entries(athletes: DataFrame) -> DataFrame:
         nearer = F.when(first.isNull() | (F.col("Year") - last["year"] <= first["year"] - F.col("Year")), last).otherwise(first)
         found[f"_own_{c}"] = nearer["value"] + (F.col("Year") - nearer["year"] if c == "Age" else F.lit(0))
     own = years.select("ID", "Year", *[value.alias(name) for name, value in found.items()])
-    filled = rows.join(own, ["ID", "Year"], "left").withColumns({c: F.coalesce(c, f"_own_{c}") for c in measures})
-    return filled.select(*schemas.ATHLETE_COLUMNS)
+    # Rows that miss nothing are not shuffled.
+    complete = F.lit(True)
+    for c in measures:
+        complete = complete & F.col(c).isNotNull()
+    filled = rows.where(~complete).join(own, ["ID", "Year"], "left").withColumns({c: F.coalesce(c, f"_own_{c}") for c in measures})
+    return rows.where(complete).unionByName(filled.select(*rows.columns)).select(*schemas.ATHLETE_COLUMNS)
