@@ -22,3 +22,19 @@ def test_repeated_rows_are_kept_once(spark, monkeypatch):
     assert len(want) == 5 and plain(relational.dedup_rows(df).collect()) == [w.replace("-0.0", "0.0") for w in want]
     monkeypatch.setattr(relational, "MAX_REPEATED", 0)
     assert plain(relational.dedup_rows(df).collect()) == [w.replace("-0.0", "0.0") for w in want]
+
+
+def test_many_repeated_rows_do_not_bring_back_those_that_occur_once(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_REPEATED", 0)
+    df = spark.range(3000).selectExpr("id % 2000 AS id", "'x' AS name")
+    once, others = relational.split_by_repeats(df)
+    assert sorted(r.id for r in once.collect()) == list(range(1000, 2000))
+    assert sorted(r.id for r in others.collect()) == sorted([*range(1000)] * 2)
+
+
+def test_no_task_counts_the_hashes_of_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "HASHES_PER_TASK", 100)
+    counted = []
+    monkeypatch.setattr(relational, "materialize", lambda df: counted.append(df) or df)
+    relational.split_by_repeats(spark.range(3000).selectExpr("id % 2000 AS id"))
+    assert counted[0].rdd.getNumPartitions() == 30
