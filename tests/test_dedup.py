@@ -1,4 +1,4 @@
-"""Removal of repeated rows."""
+"""Removal of repeated rows, and their numbering."""
 
 from __future__ import annotations
 
@@ -38,3 +38,14 @@ def test_no_task_counts_the_hashes_of_many_rows(spark, monkeypatch):
     monkeypatch.setattr(relational, "materialize", lambda df: counted.append(df) or df)
     relational.split_by_repeats(spark.range(3000).selectExpr("id % 2000 AS id"))
     assert counted[0].rdd.getNumPartitions() == 30
+
+
+def test_numbering_shuffles_rows_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if Spark did not know the first positions to be few
+    try:
+        df = relational.numbered(spark.range(100).selectExpr("id % 7 AS year", "id"), "year", rows_per_task=10)
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert [r.year for r in df.orderBy("position").collect()] == sorted(i % 7 for i in range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
