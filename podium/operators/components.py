@@ -66,13 +66,16 @@ def _hung(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every node of ``edges`` (columns a, b).
 
-    Each round, tasks shorten the paths within their own edges, every node is
-    hung on the smallest root found for it, and then on that root's own root.
-    So paths at least halve until all nodes hang on a node that hangs on none.
+    The edges are first gathered into as few tasks as can hold them, because each
+    task makes a row for every node that it meets. Each round, tasks shorten the
+    paths within their own edges, every node is hung on the smallest root found
+    for it, and then on that root's own root. So paths at least halve until all
+    nodes hang on a node that hangs on none.
     The table of roots is joined from files, so Spark broadcasts a small one
     and splits a root that a large share of the nodes has in common.
     """
-    hung = _hung(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"))
+    edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"), "edges")
+    hung = _hung(edges.coalesce(max(1, -(-edges.count() // CHUNK_EDGES))))
     while True:
         roots = hung.where("own").select(F.col("node").alias("root"), F.col("root").alias("above"))
         moved = hung.join(roots, "root", "left")

@@ -102,3 +102,12 @@ def test_components_of_random_graphs(spark, monkeypatch):
     got = {r.node: r.root for r in graph.components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}
     linked = {n for a, b in edges[:-1] if a != b for n in (a, b)}
     assert got == {n: root[n] for n in linked}
+
+
+def test_components_take_a_row_a_node_however_many_parts_the_edges_have(spark, monkeypatch):
+    made, hung = [], graph._hung
+    monkeypatch.setattr(graph, "_hung", lambda edges: made.append(edges.mapInPandas(graph._shortened, "a long, b long").count())
+                        or hung(edges))
+    edges = spark.range(4000).selectExpr("id % 100 + 1 AS a", "0 AS b").repartition(40)
+    assert {tuple(r) for r in graph.components(edges).collect()} == {(i, 0) for i in range(101)}
+    assert made[0] == 100
