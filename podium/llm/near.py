@@ -32,6 +32,8 @@ from podium.session import stored
 
 PERCENT = 85
 SHINGLE_WORDS = 4
+# Rows whose keys, hundreds for each, are passed on together.
+DESCRIBED_ROWS = 1_000
 # Sets searched together by one task, and hubs that all blocks of a gathering share.
 BLOCK_SETS = 2_000
 HUBS = 8
@@ -122,19 +124,21 @@ def _described(docs: DataFrame, id_col: str, text_col: str, percent: int, size:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seen = [], set()
-            for text in batch.column(1):
-                elements = shingles(text.as_py(), size)
-                node, keys = set_key(elements), None
-                if node not in seen:
-                    keys = slice_keys(elements, percent)
-                    keys = keys[shared.value(keys)].view(np.int64)
-                    seen.add(node)
-                rows.append((len(elements), node, keys if keys is not None and len(keys) else None))
-            sizes, nodes, keys = zip(*rows) if rows else ((),) * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["id", "hash", "size", "node", "keys"])
+            seen = set()
+            for at in range(0, batch.num_rows, DESCRIBED_ROWS):
+                part, rows = batch.slice(at, DESCRIBED_ROWS), []
+                for text in part.column(1):
+                    elements = shingles(text.as_py(), size)
+                    node, keys = set_key(elements), None
+                    if node not in seen:
+                        keys = slice_keys(elements, percent)
+                        keys = keys[shared.value(keys)].view(np.int64)
+                        seen.add(node)
+                    rows.append((len(elements), node, keys if keys is not None and len(keys) else None))
+                sizes, nodes, keys = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                     pa.array(keys, pa.list_(pa.int64()))], ["id", "hash", "size", "node", "keys"])
 
     kind = texts.schema["id"].dataType.simpleString()
     described = stored(texts.mapInArrow(run, f"id {kind}, hash long, size long, node long, keys array<long>"), "described")

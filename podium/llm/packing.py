@@ -92,6 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(of, pa.int64())), pa.array(columns[0].astype(np.int32)),
                  *map(pa.array, columns[1:])], [id_col, *names])
+        encoder.clear()  # other jobs may use this worker next, and need the memory of its words
 
     return docs.select(id_col, text_col).mapInArrow(
         run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long, nth long")

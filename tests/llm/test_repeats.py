@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,21 @@ def test_sketch_never_hides_a_repeated_hash(spark):
     assert n == len(twice) and found(values[:5000]).all() and found(values[5000:]).mean() < 0.01
 
 
+def test_a_task_sketches_few_hashes_at_once(monkeypatch):
+    monkeypatch.setattr(sketch, "PART_HASHES", 1000)
+    monkeypatch.setattr(sketch, "HASHED_ROWS", 100)
+    asked = []
+
+    def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
+        asked.append(batch.num_rows)
+        return np.repeat(batch.column(0).to_numpy(), 3)
+
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1, 4501), pa.uint64())], ["h"])
+    parts = list(sketch.sketches(iter([batch, batch]), hashes_of, sketch.SLICE_BITS))
+    counted = [sum(part.column(2).to_pylist()) for part in parts]
+    assert max(asked) == 100 and sum(asked) == 9000 and max(counted) <= 1200 and sum(counted) == 27_000
+
+
 def test_columns_of_any_name_stay(spark):
     table = spark.createDataFrame([("a b c", 1, 2)], "text string, cut int, doc int")
     assert tuple(repeats.remove_repeats(table).first()) == ("a b c", 1, 2)
