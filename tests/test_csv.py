@@ -21,6 +21,12 @@ def test_texts_come_back_as_written(spark, tmp_path):
     assert sorted(map(tuple, files.csv_read_back(spark, str(tmp_path / "out"), df.schema).collect())) == rows
 
 
+def test_files_take_a_fraction_of_their_text(spark, tmp_path):
+    files.csv_sink(spark.range(20_000).selectExpr("id", "'Athletics' AS sport").coalesce(1), str(tmp_path / "out"))
+    text = sum(len(f"{i},Athletics\n") for i in range(20_000))
+    assert sum(f.stat().st_size for f in (tmp_path / "out").glob("part-*")) < text / 3
+
+
 def test_a_new_output_replaces_the_old_one(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "out")
     of = lambda n: spark.range(n).toDF("n")
