@@ -75,6 +75,14 @@ def test_ingestion_in_many_batches_equals_sql(spark, small_dir, tmp_path):
     assert_same(ingest.medal_counts(spark, store), con, feed_sql.STREAM_MEDALS_BY_NOC_SQL)
 
 
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (
+    jobs.stream_ingest_entries, jobs.stream_entries_per_window, jobs.athlete_etl_incremental)])
+def test_a_feed_stored_as_a_folder_is_ingested_whole(spark, small_dir, tmp_path, job, sql):
+    for name in ("athlete_events", "noc_regions", "summer_medals", "winter_medals", "entry_feed"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same(job(spark, str(tmp_path)), duck(small_dir), sql)
+
+
 def test_hourly_windows_in_many_batches_equal_sql(spark, small_dir, tmp_path):
     folder = str(tmp_path / "feed")
     _split_feed_by_arrival(spark, small_dir, folder, 5)
